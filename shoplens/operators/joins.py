@@ -1,0 +1,22 @@
+"""Joins against dimension tables.
+
+A dimension is broadcast only after its row count has been checked against a
+bound; beyond the bound the join is left to the planner, which picks a
+shuffled join and lets adaptive execution split skewed keys.  The check reads
+at most ``max_rows + 1`` rows, so it costs one tiny job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bounds for the dimensions that do not grow with the data.
+SMALL_DIMENSION_ROWS = 100_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
