@@ -26,7 +26,7 @@ from shoplens.operators.funnel import (
     reached_name,
     step_flags,
 )
-from shoplens.sources.tables import ShopTables
+from shoplens.sources.tables import ShopTables, open_tables
 
 STEP_TYPES = [t for t, _ in SHOPPING_STEPS]
 STEP_LABELS = [label for _, label in SHOPPING_STEPS]
@@ -59,12 +59,12 @@ def funnel_overall_of(actions: DataFrame) -> DataFrame:
 
 def funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users reaching each shopping step and the percent lost at each step."""
-    return funnel_overall_of(ShopTables(spark, data_dir).actions)
+    return funnel_overall_of(open_tables(spark, data_dir).actions)
 
 
 def funnel_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per shopper gender (exact text, NULL a segment), known shoppers only."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     flags = _known_user_flags(t, ["gender"])
     reach = flags.select("gender", *[c.alias(n) for n, c in cumulative_reach(len(STEP_TYPES)).items()])
     return funnel_table(reach, STEP_LABELS, segments=["gender"])
@@ -72,7 +72,7 @@ def funnel_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per age band on 2024-06-30; minors and unknown ages form a NULL band."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     flags = _known_user_flags(t, [age_band(age_years("date_of_birth")).alias("age_group")])
     reach = flags.select("age_group", *[c.alias(n) for n, c in cumulative_reach(len(STEP_TYPES)).items()])
     return funnel_table(reach, STEP_LABELS, segments=["age_group"])
@@ -84,7 +84,7 @@ def funnel_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     A user is in ``Campaign`` if a visit row has a campaign id and in
     ``Non_Campaign`` if a visit row has none; one user may be in both.
     """
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     visit = F.col("action_type") == F.lit(VISIT)
     flags = step_flags(
         t.actions.filter(F.col("user_id").isNotNull()), STEP_TYPES,
@@ -101,7 +101,7 @@ def funnel_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_campaign_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel for each campaign id, over users whose visit came through it."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     visit = F.col("action_type") == F.lit(VISIT)
     # A user's set of campaigns is bounded by the number of campaigns.
     flags = step_flags(
@@ -117,7 +117,7 @@ def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All NULL-user visits of a category together are one user at step 1.
     """
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     visits = (t.actions.filter((F.col("action_type") == F.lit(VISIT)) & F.col("product_id").isNotNull())
               .select("user_id", "product_id").distinct())
     products = t.products.select(F.col("id").alias("product_id"), "category")
@@ -143,12 +143,12 @@ CUSTOM_STEPS = ("website_visit", "add_to_cart", "order")
 
 def funnel_custom_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A funnel over visit, add to cart and order, skipping the click."""
-    return custom_funnel(ShopTables(spark, data_dir).actions, CUSTOM_STEPS)
+    return custom_funnel(open_tables(spark, data_dir).actions, CUSTOM_STEPS)
 
 
 def funnel_ordered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel where each step happens no earlier than the step before it."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     timed = (t.actions.filter(F.col("user_id").isNotNull() & F.col("action_timestamp").isNotNull())
              .select("user_id", "action_type", F.col("action_timestamp").alias("ts")))
     times = ordered_step_times(timed, STEP_TYPES)
@@ -159,7 +159,7 @@ def funnel_ordered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_visit_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per calendar month, counting steps completed within the month."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     timed = (t.actions.filter(F.col("user_id").isNotNull() & F.col("action_timestamp").isNotNull())
              .withColumn("month", utc_month("action_timestamp")))
     flags = step_flags(timed, STEP_TYPES, keys=("user_id", "month"))
@@ -170,7 +170,7 @@ def funnel_by_visit_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_abandonment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, users who carted its products and how many never ordered from it."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     typ = F.col("action_type")
     per_product = (t.actions
                    .filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
@@ -192,7 +192,7 @@ def cart_abandonment_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def product_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, distinct visitors and how many of them ordered that same product."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     typ = F.col("action_type")
     per_user = (t.actions
                 .filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
@@ -209,7 +209,7 @@ def product_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the first visit, the first order at or after it and the seconds between."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     timed = (t.actions.filter(F.col("user_id").isNotNull() & F.col("action_timestamp").isNotNull())
              .select("user_id", "action_type", F.col("action_timestamp").alias("ts")))
     times = ordered_step_times(timed, [VISIT, ORDER]).filter(F.col("_t2").isNotNull())

@@ -27,7 +27,7 @@ from shoplens.operators.ranking import group_extremes, top_n_per_group
 from shoplens.operators.sales import net_total, net_total_or_zero, placed_rows, sales_groups
 from shoplens.operators.series import period_change, share_of_total
 from shoplens.sources.sinks import read_back, write_parquet
-from shoplens.sources.tables import ShopTables
+from shoplens.sources.tables import ShopTables, open_tables
 
 
 def calendar_dates(t: ShopTables) -> DataFrame:
@@ -59,7 +59,7 @@ def _with_share(totals: DataFrame, out: str, within: Sequence[str] = ()) -> Data
 
 def sales_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales with and without a campaign and each side's percent of the total."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     orders = t.orders.withColumn(
         "campaign_type",
         F.when(F.col("campaign_id").isNotNull(), F.lit("Campaign")).otherwise(F.lit("Non Campaign")))
@@ -74,7 +74,7 @@ def category_sales_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     Keeps rows with no known offer at full price and prices
     Buy_two_get_one_free at exactly two thirds.
     """
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     orders = t.orders.withColumn("_campaign", F.col("campaign_id").isNotNull())
     groups = _groups(t, orders, keys=["_campaign"], product_cols=["category"],
                      pricing=EXACT_THIRDS_PRICING, keep_offerless=True)
@@ -90,7 +90,7 @@ def _shopper_attributes(t: ShopTables, cols: Sequence[Column]) -> DataFrame:
 
 def sales_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales of known shoppers per age band; ages outside 18-60 and unknown count as 60+."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     bands = _shopper_attributes(t, [age_band(age_years("date_of_birth"), fallback="60+").alias("age_group")])
     totals = (_groups(t, keys=["user_id"]).join(bands, "user_id")
               .groupBy("age_group").agg(net_total().alias("total_sales")))
@@ -100,7 +100,7 @@ def sales_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales of known shoppers per gender, their share and distinct buyers."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     genders = _shopper_attributes(t, [F.col("gender")])
     totals = (_groups(t, keys=["user_id"]).join(genders, "user_id")
               .groupBy("gender").agg(net_total().alias("total_sales"),
@@ -110,7 +110,7 @@ def sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per product category and its percent of all net sales."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     totals = (_groups(t, product_cols=["category"])
               .groupBy("category").agg(net_total().alias("total_sales")))
     return _with_share(totals, "percentage_contribution").select(
@@ -119,7 +119,7 @@ def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per offer name used by at least one sales row, and its share."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     totals = _groups(t).groupBy("offer_name").agg(net_total().alias("total_sales"))
     return _with_share(totals, "sales_contribution").select("offer_name", "total_sales", "sales_contribution")
 
@@ -130,7 +130,7 @@ def _calendar_month_orders(t: ShopTables, name: str = "month") -> DataFrame:
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per calendar month and category, for orders dated on a calendar day."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     groups = _groups(t, _calendar_month_orders(t, "month_name"), keys=["month_name"],
                      product_cols=["category"])
     return (groups.groupBy("month_name", "category")
@@ -146,7 +146,7 @@ def _name_totals(t: ShopTables) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the product names whose net sales rank first or second, ties kept."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     ranked = top_n_per_group(_name_totals(t), ["category"],
                              [F.col("total_sales").desc_nulls_last()], 2, method="rank")
     return ranked.select("category", "product_name", _money("total_sales").alias("total_sales"))
@@ -154,14 +154,14 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_worst_product_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the product names with the highest and the lowest net sales."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return group_extremes(_name_totals(t), ["category"], "product_name", "total_sales",
                           "most_sales_product", "least_sales_product")
 
 
 def monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per calendar month, the previous month with sales and the percent change."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     monthly = (_groups(t, _calendar_month_orders(t, "month_name"), keys=["month_name"])
                .groupBy("month_name").agg(net_total().alias("this_month_sales")))
     changed = period_change(monthly, "month_name", "this_month_sales", "prev_month_sales",
@@ -172,7 +172,7 @@ def monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_products_by_category(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n best-selling products per category by net sales, products kept apart by id."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     totals = (_groups(t, keys=["product_id"], product_cols=["category", "name"])
               .groupBy("category", "product_id", F.col("name").alias("product_name"))
               .agg(net_total().alias("total_sales")))
@@ -188,7 +188,7 @@ LEVELS = {0: "category_month", 1: "category", 3: "total"}
 
 def sales_rollup_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per category and month, category subtotals and a grand total."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     orders = t.orders.withColumn("month", month_text("date"))
     groups = _groups(t, orders, keys=["month"], product_cols=["category"])
     rolled = groups.rollup("category", "month").agg(
@@ -212,7 +212,7 @@ PIVOT_OFFERS = (
 
 def offer_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, net sales in one column per offer kind, orders without a known offer included."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     groups = _groups(t, product_cols=["category"], keep_offerless=True)
     name = F.col("offer_name")
     named = [n for _, n in PIVOT_OFFERS]
@@ -226,7 +226,7 @@ def offer_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The n users with the highest net sales of placed orders (a top-k report)."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     orders = t.orders.filter(F.col("user_id").isNotNull())
     per_user = (_groups(t, orders, keys=["user_id", "order_id"])
                 .groupBy("user_id").agg(net_total().alias("total_sales"),
@@ -240,7 +240,7 @@ def top_customers(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
 
 def daily_sales_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales, sales rows and orders for every calendar day, zero on days without sales."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     orders = t.orders.filter(F.col("date").isNotNull())
     daily = (_groups(t, orders, keys=["date", "order_id"])
              .groupBy("date").agg(net_total().alias("net_sales"),
@@ -261,7 +261,7 @@ def rolling_28_day_sales(spark: SparkSession, data_dir: str, days: int = 28) ->
     The window runs over one row per day of the time span, so a single
     ordered window is cheap whatever the number of order rows.
     """
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     daily = (_groups(t, t.orders.filter(F.col("date").isNotNull()), keys=["date"])
              .groupBy("date").agg(F.sum("net_scaled").alias("_net")))
     cal = calendar_dates(t).withColumn("_calendar", F.lit(True))
@@ -279,7 +279,7 @@ def rolling_28_day_sales(spark: SparkSession, data_dir: str, days: int = 28) ->
 
 def campaign_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign, net sales of its orders inside and outside its date window, and buyers."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     campaigns = t.campaigns.select(F.col("id").alias("campaign_id"), "campaign_name",
                                    "start_date", "end_date")
     orders = t.orders.filter(F.col("campaign_id").isNotNull())
@@ -304,7 +304,7 @@ def campaign_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_share_within_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and category, net sales and the category's percent of the month."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     totals = (_groups(t, _calendar_month_orders(t), keys=["month"], product_cols=["category"])
               .groupBy("month", "category").agg(net_total().alias("total_sales")))
     return _with_share(totals, "month_share", within=["month"]).select(
@@ -313,7 +313,7 @@ def category_share_within_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def yearly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per year, the previous year's sales and the percent change."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     orders = t.orders.filter(F.col("date").isNotNull()).withColumn("year", F.year("date"))
     yearly = _groups(t, orders, keys=["year"]).groupBy("year").agg(net_total().alias("total_sales"))
     w = Window.orderBy("year")
@@ -327,7 +327,7 @@ def yearly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, net sales, distinct orders and net sales per order."""
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     monthly = (_groups(t, _calendar_month_orders(t), keys=["month", "order_id"])
                .groupBy("month").agg(net_total().alias("net_sales"),
                                      F.count_distinct("order_id").alias("orders")))
@@ -357,7 +357,7 @@ PRICED_LINE_COLUMNS = ["order_id", "user_id", "product_id", "day", "category", "
 
 def write_priced_order_lines(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the priced lines as Parquet partitioned by order month and return the table."""
-    lines = priced_lines(ShopTables(spark, data_dir)).withColumn("order_month", month_text("day"))
+    lines = priced_lines(open_tables(spark, data_dir)).withColumn("order_month", month_text("day"))
     write_parquet(lines, output_dir, partition_by=["order_month"])
     return read_back(spark, output_dir, PRICED_LINE_COLUMNS)
 
@@ -374,7 +374,7 @@ def approx_net_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: in
     ``percentile_approx`` keeps a bounded summary per category and task, so
     its rank error is at most n / ``accuracy`` rows.
     """
-    t = ShopTables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     lines = priced_lines(t).filter(F.col("offer_name").isNotNull() & F.col("net_amount").isNotNull())
     q = F.percentile_approx(F.col("net_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     agg = lines.groupBy("category").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))

@@ -83,3 +83,8 @@ class ShopTables:
     @property
     def actions(self) -> DataFrame:
         return self.clean("user_actions")
+
+
+def open_tables(spark: SparkSession, source: str | ShopTables) -> ShopTables:
+    """``source`` as tables: a data folder of raw tables, or an open ``ShopTables``."""
+    return source if isinstance(source, ShopTables) else ShopTables(spark, source)
