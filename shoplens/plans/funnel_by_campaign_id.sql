@@ -1,0 +1,21 @@
+-- The shopping funnel per campaign, for users whose visit came through it.
+WITH a AS (
+  SELECT DISTINCT user_id, action_type FROM user_actions WHERE user_id IS NOT NULL AND action_type IN ('website_visit', 'click', 'add_to_cart', 'order')
+),
+s1 AS (
+  SELECT DISTINCT user_id, campaign_id FROM user_actions
+  WHERE action_type = 'website_visit' AND user_id IS NOT NULL AND campaign_id IS NOT NULL
+)
+, s2 AS (SELECT DISTINCT v.user_id, v.campaign_id FROM s1 v JOIN a ON a.user_id = v.user_id WHERE a.action_type = 'click')
+, s3 AS (SELECT DISTINCT v.user_id, v.campaign_id FROM s2 v JOIN a ON a.user_id = v.user_id WHERE a.action_type = 'add_to_cart')
+, s4 AS (SELECT DISTINCT v.user_id, v.campaign_id FROM s3 v JOIN a ON a.user_id = v.user_id WHERE a.action_type = 'order')
+, m AS (
+  SELECT campaign_id, 1 AS step, 'website_visit' AS action_type, count(*) AS users FROM s1 GROUP BY campaign_id
+  UNION ALL SELECT campaign_id, 2 AS step, 'click' AS action_type, count(*) AS users FROM s2 GROUP BY campaign_id
+  UNION ALL SELECT campaign_id, 3 AS step, 'order_cart' AS action_type, count(*) AS users FROM s3 GROUP BY campaign_id
+  UNION ALL SELECT campaign_id, 4 AS step, 'order_placed' AS action_type, count(*) AS users FROM s4 GROUP BY campaign_id
+)
+, x AS (SELECT *, lag(users) OVER (PARTITION BY campaign_id ORDER BY step) AS prev FROM m)
+SELECT campaign_id, action_type, CAST(users AS BIGINT) AS users, CAST(prev AS BIGINT) AS prev_step_users,
+       CASE WHEN prev > 0 THEN CAST(((prev - users) * 20000 + prev) // (2 * prev) AS DOUBLE) / 100 END AS drop_percentage
+FROM x ORDER BY campaign_id, step

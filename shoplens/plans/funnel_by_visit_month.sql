@@ -1,0 +1,23 @@
+-- The shopping funnel per month, counting steps a user completed within the month.
+WITH a AS (
+  SELECT DISTINCT user_id, action_type, strftime(CASE WHEN regexp_full_match(action_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?') THEN TRY_CAST(action_timestamp AS TIMESTAMP) END, '%Y-%m') AS month FROM user_actions
+  WHERE user_id IS NOT NULL AND action_type IN ('website_visit', 'click', 'add_to_cart', 'order')
+), t AS (SELECT * FROM a WHERE month IS NOT NULL),
+s1 AS (SELECT DISTINCT user_id, month FROM t WHERE action_type = 'website_visit'),
+s2 AS (SELECT DISTINCT s.user_id, s.month FROM s1 s JOIN t ON t.user_id = s.user_id AND t.month = s.month AND t.action_type = 'click'),
+s3 AS (SELECT DISTINCT s.user_id, s.month FROM s2 s JOIN t ON t.user_id = s.user_id AND t.month = s.month AND t.action_type = 'add_to_cart'),
+s4 AS (SELECT DISTINCT s.user_id, s.month FROM s3 s JOIN t ON t.user_id = s.user_id AND t.month = s.month AND t.action_type = 'order'),
+months AS (SELECT DISTINCT month FROM s1),
+steps AS (SELECT * FROM (VALUES (1, 'website_visit'), (2, 'click'), (3, 'order_cart'), (4, 'order_placed')) AS v(step, action_type)),
+c AS (
+  SELECT month, 1 AS step, count(*) AS n FROM s1 GROUP BY month
+  UNION ALL SELECT month, 2, count(*) FROM s2 GROUP BY month
+  UNION ALL SELECT month, 3, count(*) FROM s3 GROUP BY month
+  UNION ALL SELECT month, 4, count(*) FROM s4 GROUP BY month
+), m AS (
+  SELECT months.month, steps.step, steps.action_type, coalesce(c.n, 0) AS users
+  FROM months CROSS JOIN steps LEFT JOIN c ON c.month = months.month AND c.step = steps.step
+), x AS (SELECT *, lag(users) OVER (PARTITION BY month ORDER BY step) AS prev FROM m)
+SELECT month, action_type, CAST(users AS BIGINT) AS users, CAST(prev AS BIGINT) AS prev_step_users,
+       CASE WHEN prev > 0 THEN CAST(((prev - users) * 20000 + prev) // (2 * prev) AS DOUBLE) / 100 END AS drop_percentage
+FROM x ORDER BY month, step

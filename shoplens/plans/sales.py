@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ages import age_band, age_years
 from shoplens.functions.dates import month_text
-from shoplens.functions.numbers import CENTS, change_percent, percent, to_double
+from shoplens.functions.numbers import CENTS, change_percent, money_per, to_double
 from shoplens.functions.pricing import EXACT_THIRDS_PRICING, STANDARD_PRICING, OfferPricing
 from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.ranking import group_extremes, top_n_per_group
@@ -331,9 +331,8 @@ def average_order_value_by_month(spark: SparkSession, data_dir: str) -> DataFram
     monthly = (_groups(t, _calendar_month_orders(t), keys=["month", "order_id"])
                .groupBy("month").agg(net_total().alias("net_sales"),
                                      F.count_distinct("order_id").alias("orders")))
-    avg = F.round(F.try_divide(F.col("net_sales"), F.col("orders").cast("decimal(20,0)")), 2)
     return monthly.select("month", _money("net_sales").alias("net_sales"), "orders",
-                          to_double(avg).alias("avg_order_value"))
+                          money_per("net_sales", "orders").alias("avg_order_value"))
 
 
 def priced_lines(t: ShopTables, pricing: OfferPricing = STANDARD_PRICING) -> DataFrame:
