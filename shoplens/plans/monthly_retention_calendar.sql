@@ -1,0 +1,13 @@
+-- Per month, buyers and those who bought again in the following calendar month.
+WITH cal AS (SELECT DISTINCT CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM calendar_days),
+a AS (
+  SELECT DISTINCT o.user_id, strftime(cal.day, '%Y-%m') AS month_name, month(cal.day) AS m, date_trunc('month', cal.day) AS first
+  FROM order_rows o JOIN cal ON CASE WHEN regexp_full_match(o.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.date, '%Y-%m-%d') AS DATE) END = cal.day
+  WHERE o.status = 'placed' AND o.user_id IS NOT NULL
+),
+x AS (
+  SELECT a.month_name, count(DISTINCT a.user_id) AS this_month_users, count(DISTINCT n.user_id) AS next_month_users
+  FROM a LEFT JOIN a n ON n.user_id = a.user_id AND n.first = a.first + INTERVAL 1 MONTH GROUP BY a.month_name
+)
+SELECT month_name, CAST(this_month_users AS BIGINT) AS this_month_users, CAST(next_month_users AS BIGINT) AS next_month_users,
+       CASE WHEN this_month_users = 0 THEN NULL ELSE CAST(sign(next_month_users) * sign(this_month_users) * ((abs(next_month_users) * 20000 + abs(this_month_users)) // (2 * abs(this_month_users))) AS DOUBLE) / 100 END AS retention_rate FROM x
