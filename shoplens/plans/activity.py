@@ -36,14 +36,13 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and exact action type, distinct actions and distinct users.
 
-    Deliveries of one action agree on everything but arrival time, so one
-    de-duplication makes the action count a plain count and leaves a single
-    distinct aggregate for users.
+    Only rows equal in action id and arrival time are known copies, so both
+    counts are exact distinct counts; Spark plans them as one expanded
+    aggregation that still combines map-side.
     """
     t = open_tables(spark, data_dir)
-    actions = (_timed(t).select(utc_day("action_timestamp").alias("day"), "action_type",
-                                "action_id", "user_id").distinct())
-    return actions.groupBy("day", "action_type").agg(F.count(F.lit(1)).alias("actions"),
+    actions = _timed(t).select(utc_day("action_timestamp").alias("day"), "action_type", "action_id", "user_id")
+    return actions.groupBy("day", "action_type").agg(F.count_distinct("action_id").alias("actions"),
                                                      F.count_distinct("user_id").alias("users"))
 
 

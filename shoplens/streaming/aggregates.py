@@ -78,7 +78,8 @@ def start_late_arrivals(spark: SparkSession, source_dir: str, target_dir: str,
     delay = _delay_seconds(ts, F.col("received_at"))
     counts = stream.groupBy(utc_day("received_at").alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("arrivals"),
-        F.count_if(ts.isNotNull() & (delay > 3600)).alias("late_rows"),
+        F.count_if(ts.isNotNull() & (F.unix_micros("received_at") - F.unix_micros(ts) > F.lit(3600 * 1_000_000)))
+        .alias("late_rows"),
         F.count_if(ts.isNull()).alias("unparsable_rows"),
         F.max(delay).alias("max_delay_seconds"))
     writer = counts.writeStream.outputMode("update").foreachBatch(

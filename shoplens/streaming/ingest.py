@@ -76,7 +76,9 @@ def start_action_ingest(spark: SparkSession, source_dir: str, target_dir: str,
         cond = F.col("event_day").isin(known_days) if known_days else F.lit(False)
         if None in days:
             cond = cond | F.col("event_day").isNull()
-        _new_rows(batch, existing.filter(cond)).write.mode("append").partitionBy("event_day").parquet(table)
+        # One writer per event day keeps a batch to one file per day partition.
+        (_new_rows(batch, existing.filter(cond)).repartition("event_day")
+         .write.mode("append").partitionBy("event_day").parquet(table))
         seen = spark.read.schema(RAW_SCHEMAS["user_actions"]).parquet(quarantine)
         _quarantine_rows(batch, seen.select("action_id", "received_at")) \
             .write.mode("append").parquet(quarantine)

@@ -156,32 +156,34 @@ def merge_sessions(sessions: list[list], events: pd.DataFrame) -> list[list]:
 
 
 def _advance_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a user's new rows into their open sessions; close sessions past the horizon.
+
+    Emits tombstones for sessions merged away (``is_current`` false), the new
+    or changed sessions, and sessions leaving the state (``closed``).
+    """
     user = int(key[0])
     old = json.loads(state.get[0]) if state.exists else []
-    if state.hasTimedOut:
-        watermark = state.getCurrentWatermarkMs() * 1000
-        keep = [s for s in old if s[1] + SESSION_GAP_US + SESSION_HORIZON_US > watermark]
-        closed = [s for s in old if s not in keep]
-        if keep:
-            state.update((json.dumps(keep),))
-            state.setTimeoutTimestamp((max(s[1] for s in keep) + SESSION_GAP_US + SESSION_HORIZON_US) // 1000)
-        else:
-            state.remove()
-        if closed:
-            yield _session_frame(user, closed, current=True, closed=True)
-        return
-    events = pd.concat(list(batches), ignore_index=True)
-    new = merge_sessions(old, events)
-    old_by_start = {s[0]: s for s in old}
-    new_starts = {s[0] for s in new}
-    gone = [s for s in old if s[0] not in new_starts]
-    changed = [s for s in new if old_by_start.get(s[0]) != s]
-    state.update((json.dumps(new),))
-    state.setTimeoutTimestamp((max(s[1] for s in new) + SESSION_GAP_US + SESSION_HORIZON_US) // 1000)
+    frames = [] if state.hasTimedOut else list(batches)
+    events = pd.concat(frames, ignore_index=True) if frames else None
+    sessions = merge_sessions(old, events) if events is not None and len(events) else old
+    watermark = state.getCurrentWatermarkMs() * 1000
+    keep = [x for x in sessions if x[1] + SESSION_GAP_US + SESSION_HORIZON_US > watermark]
+    closing = [x for x in sessions if x not in keep]
+    old_by_start = {x[0]: x for x in old}
+    starts = {x[0] for x in sessions}
+    gone = [x for x in old if x[0] not in starts]
+    changed = [x for x in sessions if old_by_start.get(x[0]) != x]
+    if keep:
+        state.update((json.dumps(keep),))
+        state.setTimeoutTimestamp((max(x[1] for x in keep) + SESSION_GAP_US + SESSION_HORIZON_US) // 1000)
+    else:
+        state.remove()
     if gone:
         yield _session_frame(user, gone, current=False, closed=False)
     if changed:
         yield _session_frame(user, changed, current=True, closed=False)
+    if closing:
+        yield _session_frame(user, closing, current=True, closed=True)
 
 
 def _session_frame(user: int, sessions: list[list], current: bool, closed: bool) -> pd.DataFrame:
