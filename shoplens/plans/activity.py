@@ -46,12 +46,28 @@ def daily_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      F.count_distinct("user_id").alias("users"))
 
 
-def approx_daily_visitors(spark: SparkSession, data_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors per day (HyperLogLog++, about 1% standard error)."""
+def approx_daily_visitors(spark: SparkSession, data_dir: str, relative_sd: float = 0.01,
+                          exact_below: int = 10_000) -> DataFrame:
+    """Estimated distinct visitors per day, within 5% on every day.
+
+    HyperLogLog++ sketches combine map-side, so big days never shuffle their
+    (day, user) pairs; at 10,000 or more visitors a 1% standard error keeps
+    every day far inside 5%.  Spark's sketch has no exact small-count mode, and
+    one hash collision among a few dozen visitors already costs more than 5%,
+    so days estimated below ``exact_below`` are counted exactly; those rows
+    are few by construction, and the set of such days is bounded by the time
+    span, so it is broadcast.
+    """
     t = open_tables(spark, data_dir)
-    visits = _timed(t).filter((F.col("action_type") == F.lit(VISIT)) & F.col("user_id").isNotNull())
-    return visits.groupBy(utc_day("action_timestamp").alias("day")).agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("visitors_estimate"))
+    visits = (_timed(t).filter((F.col("action_type") == F.lit(VISIT)) & F.col("user_id").isNotNull())
+              .select(utc_day("action_timestamp").alias("day"), "user_id"))
+    sketched = visits.groupBy("day").agg(
+        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("_estimate"))
+    small_days = sketched.filter(F.col("_estimate") < exact_below).select("day")
+    exact = (visits.join(F.broadcast(small_days), "day", "left_semi")
+             .groupBy("day").agg(F.count_distinct("user_id").cast("double").alias("_exact")))
+    return sketched.join(exact, "day", "left").select(
+        "day", F.coalesce("_exact", "_estimate").alias("visitors_estimate"))
 
 
 def approx_top_viewed_products(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
