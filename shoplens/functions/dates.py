@@ -3,7 +3,9 @@
 A value is valid only when it is written exactly in the layout and names a
 real calendar day and time; everything else (NULL, empty text, ``0000-00-00``,
 ``2023-02-29``, ``20230305``, ``dd/MM/yyyy``) becomes NULL.  The regular
-expression pins the layout, the ``try_`` parser checks the calendar, so no
+expression pins the layout and Spark's native string cast (``try_cast``)
+checks the calendar; the cast is several times faster than pattern-based
+parsing and, behind the layout check, accepts exactly the same values.  No
 value can raise under ANSI mode.
 """
 
@@ -30,7 +32,7 @@ def is_valid_day(text: Column | str) -> Column:
 def parse_day(text: Column | str) -> Column:
     """DATE of a yyyy-MM-dd text, NULL when the text is not a valid day."""
     t = _col(text)
-    return F.when(t.rlike(DAY_LAYOUT), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(DAY_LAYOUT), t.try_cast("date"))
 
 
 def parse_event_time(text: Column | str) -> Column:
@@ -40,10 +42,7 @@ def parse_event_time(text: Column | str) -> Column:
     of the session time zone; fractions are kept to the microsecond.
     """
     t = _col(text)
-    return F.when(
-        t.rlike(EVENT_TIME_LAYOUT),
-        F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X")),
-    )
+    return F.when(t.rlike(EVENT_TIME_LAYOUT), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def month_text(day: Column | str) -> Column:
