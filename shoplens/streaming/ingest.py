@@ -69,6 +69,13 @@ def start_action_ingest(spark: SparkSession, source_dir: str, target_dir: str,
         spark.createDataFrame([], RAW_SCHEMAS["user_actions"]).write.mode("errorifexists").parquet(quarantine)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read three times below
+        try:
+            _merge(batch)
+        finally:
+            batch.unpersist()
+
+    def _merge(batch: DataFrame) -> None:
         days = [r.d for r in batch.select(utc_day(parse_event_time("action_timestamp")).alias("d"))
                 .distinct().collect()]
         existing = spark.read.schema(TARGET_SCHEMA).parquet(table)

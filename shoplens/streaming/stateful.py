@@ -127,21 +127,24 @@ SESSION_OUT_SCHEMA = ("user_id long, start_us long, end_us long, actions long, "
 SESSION_STATE_SCHEMA = "sessions string"
 
 
-def merge_sessions(sessions: list[list], events: pd.DataFrame) -> list[list]:
+def merge_sessions(sessions: list[list], ts_us, action_ids, is_order) -> list[list]:
     """Merge new events into a user's sessions with the 30-minute gap rule.
 
-    ``sessions`` are ``[start_us, end_us, action_ids, reached_order]``;
-    ``events`` has ``ts_us``, ``action_id`` and ``is_order``.  Events whose
-    action id a session already holds are redeliveries and are ignored.
-    Sessions and single events are intervals; sorted by start, an interval
-    joins the current session when it begins at most 30 minutes after that
-    session's end.
+    ``sessions`` are ``[start_us, end_us, action_ids, reached_order]``; the
+    events are parallel sequences of times, action ids and order flags.
+    Events whose action id a session already holds are redeliveries and are
+    ignored.  Sessions and single events are intervals; sorted by start, an
+    interval joins the current session when it begins at most 30 minutes
+    after that session's end.
     """
-    known = {a for s in sessions for a in s[2]}
-    fresh = events[~events["action_id"].isin(known)].drop_duplicates("action_id")
-    intervals = [(s[0], s[1], set(s[2]), bool(s[3])) for s in sessions]
-    intervals += [(int(t), int(t), {int(a)}, bool(o))
-                  for t, a, o in zip(fresh["ts_us"], fresh["action_id"], fresh["is_order"])]
+    known = {a for x in sessions for a in x[2]}
+    intervals = [(x[0], x[1], set(x[2]), bool(x[3])) for x in sessions]
+    for t, a, o in zip(ts_us, action_ids, is_order):
+        a = int(a)
+        if a in known:
+            continue
+        known.add(a)
+        intervals.append((int(t), int(t), {a}, bool(o)))
     intervals.sort(key=lambda x: (x[0], x[1]))
     merged: list[list] = []
     for start, end, ids, order in intervals:
@@ -152,50 +155,49 @@ def merge_sessions(sessions: list[list], events: pd.DataFrame) -> list[list]:
             last[3] = last[3] or order
         else:
             merged.append([start, end, set(ids), order])
-    return [[s, e, sorted(ids), o] for s, e, ids, o in merged]
+    return [[a, b, sorted(ids), o] for a, b, ids, o in merged]
 
 
 def _advance_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a user's new rows into their open sessions; close sessions past the horizon.
 
     Emits tombstones for sessions merged away (``is_current`` false), the new
-    or changed sessions, and sessions leaving the state (``closed``).
+    or changed sessions, and sessions leaving the state (``closed``), all in
+    one frame.
     """
     user = int(key[0])
     old = json.loads(state.get[0]) if state.exists else []
-    frames = [] if state.hasTimedOut else list(batches)
-    events = pd.concat(frames, ignore_index=True) if frames else None
-    sessions = merge_sessions(old, events) if events is not None and len(events) else old
-    watermark = state.getCurrentWatermarkMs() * 1000
-    keep = [x for x in sessions if x[1] + SESSION_GAP_US + SESSION_HORIZON_US > watermark]
-    closing = [x for x in sessions if x not in keep]
+    sessions = old
+    if not state.hasTimedOut:
+        ts, ids, orders = [], [], []
+        for pdf in batches:
+            ts.extend(pdf["ts_us"].tolist())
+            ids.extend(pdf["action_id"].tolist())
+            orders.extend(pdf["is_order"].tolist())
+        if ts:
+            sessions = merge_sessions(old, ts, ids, orders)
+    limit = state.getCurrentWatermarkMs() * 1000 - SESSION_GAP_US - SESSION_HORIZON_US
+    keep = [x for x in sessions if x[1] > limit]
     old_by_start = {x[0]: x for x in old}
     starts = {x[0] for x in sessions}
-    gone = [x for x in old if x[0] not in starts]
-    changed = [x for x in sessions if old_by_start.get(x[0]) != x]
+    rows = [(x, False, False) for x in old if x[0] not in starts]
+    rows += [(x, True, False) for x in sessions if old_by_start.get(x[0]) != x]
+    rows += [(x, True, True) for x in sessions if x[1] <= limit]
     if keep:
         state.update((json.dumps(keep),))
         state.setTimeoutTimestamp((max(x[1] for x in keep) + SESSION_GAP_US + SESSION_HORIZON_US) // 1000)
     else:
         state.remove()
-    if gone:
-        yield _session_frame(user, gone, current=False, closed=False)
-    if changed:
-        yield _session_frame(user, changed, current=True, closed=False)
-    if closing:
-        yield _session_frame(user, closing, current=True, closed=True)
-
-
-def _session_frame(user: int, sessions: list[list], current: bool, closed: bool) -> pd.DataFrame:
-    return pd.DataFrame({
-        "user_id": [user] * len(sessions),
-        "start_us": [s[0] for s in sessions],
-        "end_us": [s[1] for s in sessions],
-        "actions": [len(s[2]) for s in sessions],
-        "reached_order": [bool(s[3]) for s in sessions],
-        "is_current": [current] * len(sessions),
-        "closed": [closed] * len(sessions),
-    })
+    if rows:
+        yield pd.DataFrame({
+            "user_id": [user] * len(rows),
+            "start_us": [x[0] for x, _, _ in rows],
+            "end_us": [x[1] for x, _, _ in rows],
+            "actions": [len(x[2]) for x, _, _ in rows],
+            "reached_order": [bool(x[3]) for x, _, _ in rows],
+            "is_current": [c for _, c, _ in rows],
+            "closed": [c for _, _, c in rows],
+        })
 
 
 def start_sessions(spark: SparkSession, source_dir: str, target_dir: str,
@@ -217,15 +219,22 @@ def start_sessions(spark: SparkSession, source_dir: str, target_dir: str,
         GroupStateTimeout.EventTimeTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # One write per batch: a second action on the batch would run the state step again.
         sessions = batch.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
                                 F.timestamp_micros("end_us").alias("session_end"), "actions",
                                 "reached_order", "is_current", "closed")
-        append_versions(sessions.filter(~F.col("closed")), batch_id, f"{base}/sessions")
-        append_versions(sessions.filter(F.col("closed")), batch_id, f"{base}/closed")
+        append_versions(sessions, batch_id, f"{base}/sessions")
 
     run_available(out.writeStream.outputMode("update").foreachBatch(sink), f"{base}/checkpoint")
 
 
+def closed_sessions(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Sessions that have left the state: no later row can change them."""
+    rows = spark.read.parquet(f"{target_dir.rstrip('/')}/sessions")
+    return rows.filter(F.col("closed")).select("user_id", "session_start", "session_end", "actions",
+                                                "reached_order").distinct()
+
+
 def session_table(spark: SparkSession, target_dir: str) -> DataFrame:
     """Current sessions: the latest version of each (user, start), tombstones removed."""
     latest = latest_versions(spark, f"{target_dir.rstrip('/')}/sessions", ["user_id", "session_start"],
