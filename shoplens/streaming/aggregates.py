@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import parse_day, parse_event_time, utc_day
 from shoplens.functions.numbers import CENTS, round_money, to_double
 from shoplens.functions.pricing import STANDARD_PRICING, gross_amount
+from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.sales import placed_rows
 from shoplens.session import job_folder
 from shoplens.sources.tables import read_raw
@@ -102,8 +103,8 @@ def start_daily_sales(spark: SparkSession, source_dir: str, target_dir: str,
     """Keep per-day net sales of streamed order rows, joined to static products and offers."""
     base = target_dir.rstrip("/")
     products = read_raw(spark, source_dir, "products").select(F.col("id").alias("product_id"), "price")
-    offers = F.broadcast(read_raw(spark, source_dir, "offers")
-                         .select(F.col("id").alias("offer_id"), "offer_name"))
+    offers = bounded_broadcast(read_raw(spark, source_dir, "offers")
+                               .select(F.col("id").alias("offer_id"), "offer_name"))
     stream = table_stream(spark, source_dir, "order_rows", max_files_per_trigger)
     rows = (placed_rows(stream).withColumn("day", parse_day("date")).filter(F.col("day").isNotNull())
             .join(products, "product_id").join(offers, "offer_id"))
