@@ -157,6 +157,42 @@ def funnel_ordered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_table(reach, STEP_LABELS, keep_empty_steps=True)
 
 
+# Rank accuracy of the duration percentiles: a returned value's rank is
+# within count / DURATION_ACCURACY of the exact one.
+DURATION_ACCURACY = 10_000
+
+
+def funnel_step_durations(spark: SparkSession, data_dir: str,
+                          accuracy: int = DURATION_ACCURACY) -> DataFrame:
+    """Per later step of the time-ordered funnel, how long users took to reach it.
+
+    A user's time to step k is the gap between the earliest in-order times of
+    steps k-1 and k (as in ``funnel_ordered_steps``), for users who reached
+    step k in order.  Output per step: step_number, action_type, users and the
+    median and 90th percentile of those gaps in seconds.  The percentiles are
+    quantile sketches merged from partial aggregates, so a step's summary has
+    a bounded size however many users reach it; an exact percentile would
+    hold every distinct gap of a step in one buffer.
+    """
+    t = open_tables(spark, data_dir)
+    timed = (t.actions.filter(F.col("user_id").isNotNull() & F.col("action_timestamp").isNotNull())
+             .select("user_id", "action_type", F.col("action_timestamp").alias("ts")))
+    times = ordered_step_times(timed, STEP_TYPES)
+    gaps = F.array(*[
+        F.struct(F.lit(i + 1).alias("step_number"),
+                 F.lit(STEP_LABELS[i]).alias("action_type"),
+                 (F.unix_micros(f"_t{i + 1}") - F.unix_micros(f"_t{i}")).alias("_micros"))
+        for i in range(1, len(STEP_TYPES))])
+    per_step = (times.select(F.inline(gaps)).filter(F.col("_micros").isNotNull())
+                .groupBy("step_number", "action_type")
+                .agg(F.count(F.lit(1)).alias("users"),
+                     F.percentile_approx("_micros", [0.5, 0.9], accuracy).alias("_q")))
+    return per_step.select(
+        "step_number", "action_type", "users",
+        (F.col("_q")[0] / F.lit(1_000_000.0)).alias("median_seconds"),
+        (F.col("_q")[1] / F.lit(1_000_000.0)).alias("p90_seconds"))
+
+
 def funnel_by_visit_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per calendar month, counting steps completed within the month."""
     t = open_tables(spark, data_dir)

@@ -190,6 +190,30 @@ def cancellation_rate_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
                     to_double(percent("cancelled_rows", "order_rows")).alias("cancel_rate"))
 
 
+def cancellation_by_category_and_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product category and offer name, rows, cancelled rows and the percent cancelled.
+
+    Shows where cancellations concentrate: a category whose rows under one
+    offer are cancelled far more often than under the others.  Rows need a
+    catalog product for their category; rows with no or an unknown offer form
+    the NULL offer.  Rows are first counted per (product, offer) pair, so the
+    joins to the two dimensions see one row per pair, not one per order row.
+    """
+    t = open_tables(spark, data_dir)
+    per_pair = t.orders.groupBy("product_id", "offer_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_cancelled"))
+    products = t.products.select(F.col("id").alias("product_id"), "category")
+    offers = bounded_broadcast(t.offers.select(F.col("id").alias("offer_id"), "offer_name"))
+    m = (per_pair.join(products, "product_id")
+         .join(offers, "offer_id", "left")
+         .groupBy("category", "offer_name").agg(F.sum("_rows").alias("order_rows"),
+                                                F.sum("_cancelled").alias("cancelled_rows")))
+    return m.select("category", "offer_name", F.col("order_rows").cast("bigint"),
+                    F.col("cancelled_rows").cast("bigint"),
+                    to_double(percent("cancelled_rows", "order_rows")).alias("cancel_rate"))
+
+
 def repeat_purchase_rate_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age band, buyers and the share who placed orders on two or more days."""
     t = open_tables(spark, data_dir)

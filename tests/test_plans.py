@@ -17,6 +17,7 @@ def plan_text(df) -> str:
 
 
 BATCH_JOBS = [funnels.funnel_overall, funnels.funnel_by_category, funnels.funnel_ordered_steps,
+              funnels.funnel_step_durations, orders.cancellation_by_category_and_offer,
               sales.sales_by_category, sales.top_products_by_category, sales.rolling_28_day_sales,
               sales.campaign_window_sales, orders.order_frequency, orders.monthly_retention,
               orders.monthly_status_rates, customers.customer_summary, activity.daily_action_counts,
