@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every shoplens job relies on: UTC wall times, adaptive execution
 # with skew-join splitting and partition coalescing.
@@ -66,3 +66,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name``."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/shoplens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back.
+
+    Cuts the lineage, so that later stages neither recompute ``df`` nor lose it
+    with an executor, and gives the planner its true size for join choices.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

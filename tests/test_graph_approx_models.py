@@ -47,6 +47,16 @@ def test_components_match_union_find_on_made_up_graph(spark):
     assert got == want
 
 
+def test_long_chain_of_orders_is_one_component(spark):
+    # Made-up orders, each sharing one product with the next, with ids that are out of order along the chain.
+    ids = [(i * 379) % 1009 for i in range(1001)]
+    rows = [(i, p) for i in range(1000) for p in (ids[i], ids[i + 1])]
+    df = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = connected_components(df, "order_id", "product_id").collect()
+    assert len(got) == 1001
+    assert {(r.component_id, r.component_size) for r in got} == {(min(ids), 1001)}
+
+
 def test_components_match_union_find_on_orders(spark, data_root):
     t = pq.read_table(f"{data_root}/sf0.001/order_rows.parquet", columns=["order_id", "product_id"]).to_pylist()
     want = _union_find_components([(r["order_id"], r["product_id"]) for r in t if r["product_id"] is not None])
