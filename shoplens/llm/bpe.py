@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.corpus import read_table
 from shoplens.llm.wordhash import pieces, span_hashes, utf8
 
-KEPT_PRETOKENS = 300_000    # pretokens whose ids a worker keeps
+KEPT_SLOTS = 1 << 21        # a worker keeps the ids of one pretoken in each slot
 TREES_AT_ONCE = 1 << 19     # leaves of the trees that are merged together
 SINGLE_TREE = 512           # longer pretokens are merged one by one
 NO_PAIR = np.int64(1 << 62)
@@ -108,8 +108,10 @@ class Encoder:
         self.pairs = pairs
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64)
-        self.kept = np.empty(0, np.uint64)
-        self.kept_sizes = self.kept_starts = np.empty(0, np.int64)
+        byte = np.arange(256)
+        self.byte_pairs = self._ranks_of(self.of_byte[np.repeat(byte, 256)], self.of_byte[np.tile(byte, 256)])
+        self.kept = np.zeros(KEPT_SLOTS, np.uint64)
+        self.kept_starts, self.kept_sizes = np.zeros(KEPT_SLOTS, np.int32), np.zeros(KEPT_SLOTS, np.int32)
         self.kept_ids = np.empty(0, np.uint32)
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -117,45 +119,49 @@ class Encoder:
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NO_PAIR)
 
-    def _merge_rows(self, tokens: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """The ids of pretokens of ``sizes`` bytes; each row of ``tokens`` has a power of two of places."""
-        count, width = tokens.shape
+    def _merge_rows(self, text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, counts) of pretokens of ``sizes`` bytes; each row of ``text`` has a power of two of places."""
+        count, width = text.shape
         place = np.arange(width)
         tree = np.full((count, 2 * width), NO_PAIR)
-        ranks = self._ranks_of(tokens[:, :-1], tokens[:, 1:])
-        ranks[place[None, 1:] >= sizes[:, None]] = NO_PAIR
+        ranks = self.byte_pairs[text[:, :-1].astype(np.int64) * 256 + text[:, 1:]]
         # A leaf is rank * width + place, so that the smallest is the leftmost of the smallest rank.
-        tree[:, width:-1] = np.where(ranks < NO_PAIR, ranks * width + place[:-1], NO_PAIR)
+        tree[:, width:-1] = np.where((ranks < NO_PAIR) & (place[1:] < sizes[:, None]), ranks * width + place[:-1], NO_PAIR)
         level = width
         while level > 1:
             level //= 2
             tree[:, level:2 * level] = np.minimum(tree[:, 2 * level:4 * level:2], tree[:, 2 * level + 1:4 * level:2])
-        following = np.tile(place + 1, (count, 1))
+        # From here on, arrays are flat: row r has its places from r * width on and its nodes from r * 2 * width on.
+        tree, tokens = tree.reshape(-1), self.of_byte[text].reshape(-1)
+        following = np.tile(place + 1, count)
         preceding = following - 2
-        alive = place < sizes[:, None]
+        alive = (place < sizes[:, None]).reshape(-1)
         rows = np.arange(count)
         while True:
-            rows = rows[tree[rows, 1] < NO_PAIR]
+            top = tree[rows * (2 * width) + 1]
+            open_rows = top < NO_PAIR
+            rows, top = rows[open_rows], top[open_rows]
             if not len(rows):
-                return [tokens[r, alive[r]].astype(np.uint32) for r in range(count)]
-            rank, here = np.divmod(tree[rows, 1], width)
-            used = following[rows, here]
-            after, before = following[rows, used], preceding[rows, here]
-            tokens[rows, here], alive[rows, used], following[rows, here] = rank, False, after
-            has_after, has_before = after < sizes[rows], before >= 0
-            preceding[rows[has_after], after[has_after]] = here[has_after]
-            right = np.full(len(rows), NO_PAIR)
-            right[has_after] = self._ranks_of(rank[has_after], tokens[rows[has_after], after[has_after]])
-            left = np.full(len(rows), NO_PAIR)
-            left[has_before] = self._ranks_of(tokens[rows[has_before], before[has_before]], rank[has_before])
-            before = np.where(has_before, before, used)
-            nodes = np.stack([here, used, before]) + width
-            tree[rows, nodes[0]] = np.where(right < NO_PAIR, right * width + here, NO_PAIR)
-            tree[rows, nodes[1]] = NO_PAIR
-            tree[rows, nodes[2]] = np.where(left < NO_PAIR, left * width + before, NO_PAIR)
-            while nodes[0, 0] > 1:
+                return tokens[alive].astype(np.uint32), alive.reshape(count, width).sum(axis=1)
+            base, size = rows * width, sizes[rows]
+            rank, here = top // width, top % width
+            used = following[base + here]
+            after, before = following[base + used], preceding[base + here]
+            tokens[base + here], alive[base + used], following[base + here] = rank, False, after
+            has_after, has_before = after < size, before >= 0
+            preceding[(base + after)[has_after]] = here[has_after]
+            right = self._ranks_of(rank, tokens[base + np.where(has_after, after, 0)])
+            left = self._ranks_of(tokens[base + np.where(has_before, before, 0)], rank)
+            right = np.where(has_after & (right < NO_PAIR), right * width + here, NO_PAIR)
+            left = np.where(has_before & (left < NO_PAIR), left * width + before, NO_PAIR)
+            nodes = np.stack([used, here, np.where(has_before, before, used)]) + width
+            root = rows * (2 * width)
+            for node, leaf in zip(nodes, (np.full(len(rows), NO_PAIR), right, left)):
+                tree[root + node] = leaf
+            for _ in range(width.bit_length() - 1):
                 nodes >>= 1
-                tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+                pair = root + 2 * nodes
+                tree[root + nodes] = np.minimum(tree[pair], tree[pair + 1])
 
     def _merge_one(self, tokens: list[int]) -> np.ndarray:
         """As ``_merge_rows`` for one long pretoken, without the cost of array calls for each merge."""
@@ -194,31 +200,29 @@ class Encoder:
             at = following[at]
         return np.array(out, np.uint32)
 
-    def _encode_new(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """The ids of each pretoken data[starts:ends]."""
-        out: list[np.ndarray | None] = [None] * len(starts)
-        whole, left = data.tobytes(), []
-        for k, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
-            if (rank := self.ranks.get(whole[a:b])) is not None:
-                out[k] = np.array([rank], np.uint32)
-            elif b - a > SINGLE_TREE:
-                out[k] = self._merge_one(self.of_byte[data[a:b]].tolist())
-            else:
-                left.append(k)
-        left = np.array(left, np.int64)
-        sizes = (ends - starts)[left]
+    def _encode_new(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(ids, begin, counts): the ids of each pretoken data[starts:ends], ``counts`` of them from ``begin`` on."""
+        whole, sizes = data.tobytes(), ends - starts
+        begin, counts = np.zeros(len(starts), np.int64), np.ones(len(starts), np.int64)
+        known = np.array([self.ranks.get(whole[a:b], -1) for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
+        found, total = [known[known >= 0].astype(np.uint32)], int((known >= 0).sum())
+        begin[known >= 0] = np.arange(total)
+        for k in np.flatnonzero((known < 0) & (sizes > SINGLE_TREE)).tolist():
+            found.append(self._merge_one(self.of_byte[data[starts[k]:ends[k]]].tolist()))
+            begin[k], counts[k] = total, len(found[-1])
+            total += counts[k]
         for power in range(1, SINGLE_TREE.bit_length()):
             width = 1 << power
-            same = left[(sizes <= width) & (sizes > width // 2)]
+            same = np.flatnonzero((known < 0) & (sizes <= width) & (sizes > width // 2))
             for at in range(0, len(same), TREES_AT_ONCE // width):
                 rows = same[at:at + TREES_AT_ONCE // width]
-                size = (ends - starts)[rows]
-                tokens = np.zeros((len(rows), width), np.int64)
-                inside = np.arange(width) < size[:, None]
-                tokens[inside] = self.of_byte[data[_spans(starts[rows], size)]]
-                for k, ids in zip(rows.tolist(), self._merge_rows(tokens, size)):
-                    out[k] = ids
-        return out
+                text = np.zeros((len(rows), width), np.uint8)
+                text[np.arange(width) < sizes[rows, None]] = data[_spans(starts[rows], sizes[rows])]
+                ids, each = self._merge_rows(text, sizes[rows])
+                found.append(ids)
+                begin[rows], counts[rows] = total + np.cumsum(each) - each, each
+                total += len(ids)
+        return np.concatenate(found), begin, counts
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first): the ids of all texts; text i has ids first[i] to first[i + 1]."""
@@ -226,25 +230,26 @@ class Encoder:
         if not len(starts):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
-        found, example, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.kept, found), max(0, len(self.kept) - 1))
-        known = self.kept[at] == found if len(self.kept) else np.zeros(len(found), bool)
-        new = np.flatnonzero(~known)
-        new_ids = self._encode_new(data, starts[example[new]], ends[example[new]])
-        new_sizes = np.array([len(x) for x in new_ids], np.int64)
-        ids = np.concatenate([self.kept_ids, *new_ids])
-        sizes, begin = np.empty(len(found), np.int64), np.empty(len(found), np.int64)
-        sizes[known], begin[known] = self.kept_sizes[at[known]], self.kept_starts[at[known]]
-        sizes[new], begin[new] = new_sizes, len(self.kept_ids) + np.cumsum(new_sizes) - new_sizes
-        if len(self.kept) < KEPT_PRETOKENS:
-            keys = np.concatenate([self.kept, found[new]])
-            order = np.argsort(keys)
-            self.kept_sizes = np.concatenate([self.kept_sizes, sizes[new]])[order]
-            self.kept_starts = np.concatenate([self.kept_starts, begin[new]])[order]
-            self.kept, self.kept_ids = keys[order], ids
-        lengths = sizes[which]
-        total = np.concatenate(([0], np.cumsum(lengths)))
-        return ids[_spans(begin[which], lengths)], total[first]
+        names = span_hashes(data, starts, ends) | np.uint64(1)
+        slot = (names & np.uint64(KEPT_SLOTS * 2 - 1)).astype(np.int64) >> 1
+        begin, counts = self.kept_starts[slot].astype(np.int64), self.kept_sizes[slot].astype(np.int64)
+        missing = np.flatnonzero(self.kept[slot] != names)
+        ids = self.kept_ids
+        if len(missing):
+            _, example, which = np.unique(names[missing], return_index=True, return_inverse=True)
+            example = missing[example]
+            new_ids, new_begin, new_counts = self._encode_new(data, starts[example], ends[example])
+            new_begin += len(ids)
+            begin[missing], counts[missing] = new_begin[which], new_counts[which]
+            ids = np.concatenate([ids, new_ids])
+            free = (self.kept[slot[example]] == 0) & (new_counts <= SINGLE_TREE)
+            at, size = slot[example[free]], new_counts[free]
+            self.kept[at], self.kept_sizes[at] = names[example[free]], size
+            self.kept_starts[at] = len(self.kept_ids) + np.cumsum(size) - size
+            # Of two new pretokens for one slot the last one written stays; its name, size and start all agree.
+            self.kept_ids = np.concatenate([self.kept_ids, ids[_spans(new_begin[free], size)]])
+        total = np.concatenate(([0], np.cumsum(counts)))
+        return ids[_spans(begin, counts)], total[first]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(bytes, ends): the bytes of all tokens, and where each token's bytes end."""
