@@ -39,6 +39,7 @@ CLASS_GROWTH = 1.5          # sizes of one class differ by less than this factor
 BLOCK_SETS = 1024           # sets of one block of a large candidate group
 BLOCK_SHINGLES = 1 << 20    # and their shingles
 FRAGMENT_WIDTH = 2048       # n-grams of one fragment when overlaps are counted
+SENT_TO_ALL = 1_000_000     # up to so many candidate sets, their ids go to every task instead of all texts by id
 RARE = 16                   # n-grams in at most so many sets of a block are counted pair by pair
 
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -225,7 +226,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = stored(candidates.join(sets, "set_id")
                      .select("set_id", "component_id", "n_shingles", F.col("first.text_hash").alias("text_hash"),
                              F.col("first.doc_id").alias("doc_id")), "shingle-candidates")
-    texts = rows.join(members, rows.text_hash.eqNullSafe(members.text_hash) & rows.doc_id.eqNullSafe(members.doc_id)) \
+    wanted = F.broadcast(members) if members.count() <= SENT_TO_ALL else members
+    texts = rows.join(wanted, rows.text_hash.eqNullSafe(members.text_hash) & rows.doc_id.eqNullSafe(members.doc_id)) \
         .select("set_id", "component_id", "n_shingles", "text")
     links = (_blocks(texts).select("component_id", "i", "j", "set_id", "text")
              .groupBy("component_id", "i", "j")
