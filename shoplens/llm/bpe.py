@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import read_table
-from shoplens.llm.wordhash import pieces, span_hashes, utf8
+from shoplens.llm.wordhash import pieces, span_hashes, spans, utf8
 
 KEPT_SLOTS = 1 << 21        # a worker keeps the ids of one pretoken in each slot
 TREES_AT_ONCE = 1 << 19     # leaves of the trees that are merged together
@@ -85,12 +85,6 @@ def pretokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.searchsorted(starts, offsets)
 
 
-def _spans(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all spans, one after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(first - before, lengths) + np.arange(int(lengths.sum()))
-
-
 class Encoder:
     """Encodes and decodes texts by the ranks of a ``.tiktoken`` file."""
 
@@ -217,7 +211,7 @@ class Encoder:
             for at in range(0, len(same), TREES_AT_ONCE // width):
                 rows = same[at:at + TREES_AT_ONCE // width]
                 text = np.zeros((len(rows), width), np.uint8)
-                text[np.arange(width) < sizes[rows, None]] = data[_spans(starts[rows], sizes[rows])]
+                text[np.arange(width) < sizes[rows, None]] = data[spans(starts[rows], sizes[rows])]
                 ids, each = self._merge_rows(text, sizes[rows])
                 found.append(ids)
                 begin[rows], counts[rows] = total + np.cumsum(each) - each, each
@@ -247,14 +241,14 @@ class Encoder:
             self.kept[at], self.kept_sizes[at] = names[example[free]], size
             self.kept_starts[at] = len(self.kept_ids) + np.cumsum(size) - size
             # Of two new pretokens for one slot the last one written stays; its name, size and start all agree.
-            self.kept_ids = np.concatenate([self.kept_ids, ids[_spans(new_begin[free], size)]])
+            self.kept_ids = np.concatenate([self.kept_ids, ids[spans(new_begin[free], size)]])
         total = np.concatenate(([0], np.cumsum(counts)))
-        return ids[_spans(begin, counts)], total[first]
+        return ids[spans(begin, counts)], total[first]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(bytes, ends): the bytes of all tokens, and where each token's bytes end."""
         sizes = self.token_sizes[ids]
-        return self.token_bytes[_spans(self.token_starts[ids], sizes)], np.cumsum(sizes)
+        return self.token_bytes[spans(self.token_starts[ids], sizes)], np.cumsum(sizes)
 
 
 @lru_cache(maxsize=1)

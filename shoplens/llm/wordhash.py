@@ -38,6 +38,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def spans(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all spans, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(first - before, lengths) + np.arange(int(lengths.sum()))
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64."""
@@ -65,14 +71,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mix((total[ends] - total[starts]) * down[starts] + lengths * _GOLDEN)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: Bytes that are part of a word; the others part them.
+VISIBLE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+
+
+def words(data: np.ndarray, offsets: np.ndarray, of_word: np.ndarray = VISIBLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, first): the word spans of all texts; text i has words first[i] to first[i + 1]."""
     if not len(data):
         none = np.empty(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
     inside = np.ones(len(data) + 2, bool)
     inside[0] = inside[-1] = False
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    inside[1:-1] = of_word[data]
     here = inside[1:-1]
     starts, ends = here & ~inside[:-2], here & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
@@ -82,10 +92,10 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, of_word: np.ndarray = VISIBLE) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first): the folded word hashes of all texts, text i's at first[i] to first[i + 1]."""
     data, offsets = utf8(texts)
-    starts, ends, first = words(data, offsets)
+    starts, ends, first = words(data, offsets, of_word)
     return span_hashes(data, starts, ends, fold_case=True), first
 
 
