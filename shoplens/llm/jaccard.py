@@ -27,12 +27,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import read_table
 from shoplens.llm.wordhash import mix, pieces, word_hashes
-from shoplens.operators.components import component_labels, hub_edges
+from shoplens.operators.components import component_labels
 from shoplens.session import stored
 
 CLASS_GROWTH = 1.5          # sizes of one class differ by less than this factor
@@ -216,13 +216,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = (sketch.filter("n_shingles > 0").groupBy("set_id")
             .agg(F.min(F.struct("text_hash", "doc_id")).alias("first"), F.min("doc_id").alias("smallest"),
                  F.max("n_shingles").alias("n_shingles")))
-    heads = sets.select("set_id", "first.text_hash", "first.doc_id")
-    is_head = ((sketch.set_id == heads.set_id) & (sketch.text_hash == heads.text_hash)
-               & sketch.doc_id.eqNullSafe(heads.doc_id))
-    shared = (sketch.join(heads, is_head, "left_semi")
-              .select("set_id", F.explode("signatures").alias("signature")))
-    candidates = component_labels(hub_edges(shared, "signature", "set_id"), "node", "hub") \
-        .withColumnRenamed("node", "set_id")
+    # Each signature links its sets to the smallest of them, in one shuffle.
+    first_set = F.min("set_id").over(Window.partitionBy("signature"))
+    shared = (sketch.select("set_id", F.explode("signatures").alias("signature"))
+              .select("set_id", first_set.alias("hub")).filter("set_id <> hub"))
+    candidates = component_labels(shared, "set_id", "hub").withColumnRenamed("node", "set_id")
     members = stored(candidates.join(sets, "set_id")
                      .select("set_id", "component_id", "n_shingles", F.col("first.text_hash").alias("text_hash"),
                              F.col("first.doc_id").alias("doc_id")), "shingle-candidates")
