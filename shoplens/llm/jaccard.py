@@ -7,8 +7,9 @@ cut into fragments, and both steps of the join work fragment by fragment:
    (D follows from their sizes).  Cut the order into more than D fragments and
    at least one of them holds the same shingles in both sets.  So each set
    emits one signature per fragment, and only sets that share a signature can
-   link.  A passage shared by many documents rarely fills a whole fragment, so
-   it brings few of them together.  No frequency of any n-gram is needed.
+   link.  Sets that share one only because of a common passage are told apart
+   by the number of shingles in each of ``PROFILE`` coarse fragments: those
+   counts differ by no more than the sets do.
 2. Overlaps.  Sets connected through signatures are compared: the partial
    overlap of each pair is counted in each fragment of the order separately
    and summed per pair, and the exact test is made on the sum.
@@ -38,6 +39,7 @@ from shoplens.session import stored
 CLASS_GROWTH = 1.5          # sizes of one class differ by less than this factor
 BLOCK_SETS = 1024           # sets of one block of a large candidate group
 BLOCK_SHINGLES = 1 << 20    # and their shingles
+PROFILE = 1024              # coarse fragments whose shingles are counted to rule candidates out
 FRAGMENT_WIDTH = 2048       # n-grams of one fragment when overlaps are counted
 SENT_TO_ALL = 1_000_000     # up to so many candidate sets, their ids go to every task instead of all texts by id
 RARE = 16                   # n-grams in at most so many sets of a block are counted pair by pair
@@ -107,17 +109,58 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 def _sketches(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
-            sizes, ids, found, ends = [], [], [], [0]
+            sizes, ids, found, ends, profiles = [], [], [], [0], []
             for s in shingle_sets(batch.column("text"), width):
                 sizes.append(len(s))
                 ids.append(mix(np.bitwise_xor.reduce(mix(s ^ _FACTORS[2]), keepdims=True) + s.sum(keepdims=True))[0] if len(s) else np.uint64(0))
                 found.append(signatures(s, percent))
                 ends.append(ends[-1] + len(found[-1]))
+                profiles.append(np.minimum(np.bincount((s >> np.uint64(54)).view(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
                 pa.array(np.array(ids, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64))),
-            ], ["doc_id", "text_hash", "n_shingles", "set_id", "signatures"])
+                pa.array(profiles, pa.binary()),
+            ], ["doc_id", "text_hash", "n_shingles", "set_id", "signatures", "profile"])
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Edges among the sets of each signature that connect all pairs of them that may link; rows come by signature.
+
+    Profiles are compared by the sum of their differences, which is at most
+    |x - y| + |y - x|, so c * (|x| + |y|) for sets that link.  A set near a
+    leader joins it.  Any other becomes a leader, and is connected with those
+    leaders whose followers may link with its own: by the triangle inequality
+    their profiles differ by no more than ``apart`` * (sum of the sizes).
+    """
+    c = (100 - percent) / (100 + percent)
+    near = c / 2
+    apart = near + c * (1 + near)
+    signature, used = None, 0
+    profiles, sizes, names, labels = np.zeros((16, PROFILE), np.int16), np.zeros(16), np.zeros(16, np.int64), np.zeros(16, np.int64)
+    for batch in batches:
+        ids, counts = batch.column("set_id").to_numpy(), batch.column("n_shingles").to_numpy()
+        left, right = [], []
+        for k, (key, profile) in enumerate(zip(batch.column("signature").to_pylist(), batch.column("profile"))):
+            if key != signature:
+                signature, used = key, 0
+            own = np.frombuffer(profile.as_buffer(), np.uint8)
+            gap = np.maximum(np.abs(profiles[:used] - own).sum(axis=1), np.abs(sizes[:used] - counts[k]))
+            joined = np.flatnonzero(gap <= near * sizes[:used])
+            if len(joined):
+                left.append(ids[k])
+                right.append(names[joined[0]])
+                continue
+            if used == len(sizes):
+                profiles, sizes, names, labels = (np.concatenate([a, np.zeros_like(a)]) for a in (profiles, sizes, names, labels))
+            profiles[used], sizes[used], names[used], labels[used] = own, counts[k], ids[k], used
+            close = np.flatnonzero(gap <= apart * (sizes[:used] + counts[k]))
+            for label in np.unique(labels[close]):
+                left.append(ids[k])
+                right.append(names[label])
+                labels[:used][labels[:used] == label] = used
+            used += 1
+        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
 
 def _overlaps(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
@@ -211,16 +254,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketch = stored(rows.mapInArrow(
         lambda batches: _sketches(batches, width, percent),
-        "doc_id long, text_hash long, n_shingles long, set_id long, signatures array<long>"), "shingle-sketches")
+        "doc_id long, text_hash long, n_shingles long, set_id long, signatures array<long>, profile binary"), "shingle-sketches")
     # One text stands for all documents with the same set.
     sets = (sketch.filter("n_shingles > 0").groupBy("set_id")
             .agg(F.min(F.struct("text_hash", "doc_id")).alias("first"), F.min("doc_id").alias("smallest"),
                  F.max("n_shingles").alias("n_shingles")))
-    # Each signature links its sets to the smallest of them, in one shuffle.
-    first_set = F.min("set_id").over(Window.partitionBy("signature"))
+    same = Window.partitionBy("signature")
     shared = (sketch.select("set_id", F.explode("signatures").alias("signature"))
-              .select("set_id", first_set.alias("hub")).filter("set_id <> hub"))
-    candidates = component_labels(shared, "set_id", "hub").withColumnRenamed("node", "set_id")
+              .withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
+              .filter("low <> high").select("signature", "set_id").distinct())
+    profiles = (sketch.filter("n_shingles > 0").groupBy("set_id")
+                .agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")))
+    edges = (shared.join(profiles, "set_id").repartition("signature").sortWithinPartitions("signature")
+             .mapInArrow(lambda batches: _candidates(batches, percent), "a long, b long"))
+    candidates = component_labels(edges, "a", "b").withColumnRenamed("node", "set_id")
     members = stored(candidates.join(sets, "set_id")
                      .select("set_id", "component_id", "n_shingles", F.col("first.text_hash").alias("text_hash"),
                              F.col("first.doc_id").alias("doc_id")), "shingle-candidates")
