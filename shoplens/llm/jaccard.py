@@ -259,10 +259,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = (sketch.filter("n_shingles > 0").groupBy("set_id")
             .agg(F.min(F.struct("text_hash", "doc_id")).alias("first"), F.min("doc_id").alias("smallest"),
                  F.max("n_shingles").alias("n_shingles")))
+    # Near copies share many signatures; those with the same sets are one group.
     same = Window.partitionBy("signature")
     shared = (sketch.select("set_id", F.explode("signatures").alias("signature"))
-              .withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
-              .filter("low <> high").select("signature", "set_id").distinct())
+              .select("set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"),
+                      F.count("set_id").over(same).alias("n"), F.bit_xor(F.xxhash64("set_id")).over(same).alias("all"))
+              .filter("low <> high").select(F.xxhash64("low", "high", "n", "all").alias("signature"), "set_id").distinct())
     profiles = (sketch.filter("n_shingles > 0").groupBy("set_id")
                 .agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")))
     edges = (shared.join(profiles, "set_id").repartition("signature").sortWithinPartitions("signature")
