@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A day written yyyy-MM-dd: four-digit year, two-digit month and day.
-DAY_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A day written yyyy-MM-dd: four-digit year, two-digit month and day, and nothing after it.
+DAY_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An event time yyyy-MM-dd HH:mm:ss with an optional dot and 1 to 6 digits.
-EVENT_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+EVENT_TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:

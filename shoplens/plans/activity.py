@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.campaigns import NO_CAMPAIGN_FUNNEL, NO_CAMPAIGN_SALES, campaign_label
 from shoplens.functions.dates import utc_day, utc_month
+from shoplens.operators.funnel import SHOPPING_STEPS
+from shoplens.operators.rates import value_rates
 from shoplens.sources.tables import ShopTables, open_tables
 
 VISIT = "website_visit"
 ORDER = "order"
+ORDER_STATUSES = ("placed", "cancelled", "returned")
 
 
 def _timed(t: ShopTables) -> DataFrame:
@@ -46,28 +50,34 @@ def daily_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      F.count_distinct("user_id").alias("users"))
 
 
-def approx_daily_visitors(spark: SparkSession, data_dir: str, relative_sd: float = 0.01,
-                          exact_below: int = 10_000) -> DataFrame:
+def approx_daily_visitors(spark: SparkSession, data_dir: str, sketch_size: int = 14) -> DataFrame:
     """Estimated distinct visitors per day, within 5% on every day.
 
-    HyperLogLog++ sketches combine map-side, so big days never shuffle their
-    (day, user) pairs; at 10,000 or more visitors a 1% standard error keeps
-    every day far inside 5%.  Spark's sketch has no exact small-count mode, and
-    one hash collision among a few dozen visitors already costs more than 5%,
-    so days estimated below ``exact_below`` are counted exactly; those rows
-    are few by construction, and the set of such days is bounded by the time
-    span, so it is broadcast.
+    HyperLogLog sketches of 2^``sketch_size`` registers combine map-side, so
+    big days never shuffle their (day, user) pairs.  Their standard error is
+    below 0.7%, and a sketch of few visitors holds their hashes one by one, so
+    small days are all but exact.
     """
     t = open_tables(spark, data_dir)
-    visits = (_timed(t).filter((F.col("action_type") == F.lit(VISIT)) & F.col("user_id").isNotNull())
-              .select(utc_day("action_timestamp").alias("day"), "user_id"))
-    sketched = visits.groupBy("day").agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("_estimate"))
-    small_days = sketched.filter(F.col("_estimate") < exact_below).select("day")
-    exact = (visits.join(F.broadcast(small_days), "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct("user_id").cast("double").alias("_exact")))
-    return sketched.join(exact, "day", "left").select(
-        "day", F.coalesce("_exact", "_estimate").alias("visitors_estimate"))
+    visits = _timed(t).filter((F.col("action_type") == F.lit(VISIT)) & F.col("user_id").isNotNull())
+    sketches = visits.groupBy(utc_day("action_timestamp").alias("day")).agg(
+        F.hll_sketch_agg("user_id", sketch_size).alias("_sketch"))
+    return sketches.select("day", F.hll_sketch_estimate("_sketch").cast("double").alias("visitors_estimate"))
+
+
+def campaign_status_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of order rows and site actions that came through a campaign, against the rest.
+
+    Per source table and campaign label, the rows of each status or action
+    type and their percent of all rows under that label.
+    """
+    t = open_tables(spark, data_dir)
+    orders = t.raw("order_rows").select("status", campaign_label(without=NO_CAMPAIGN_SALES).alias("campaign_type"))
+    actions = t.raw("user_actions").select("action_type", campaign_label(without=NO_CAMPAIGN_FUNNEL).alias("campaign_type"))
+    parts = [value_rates(orders, "status", ORDER_STATUSES, ["campaign_type"]).withColumn("source", F.lit("order_rows")),
+             value_rates(actions, "action_type", [kind for kind, _ in SHOPPING_STEPS], ["campaign_type"])
+             .withColumn("source", F.lit("user_actions"))]
+    return parts[0].unionByName(parts[1]).select("source", "campaign_type", "value", "value_rows", "percentage")
 
 
 def approx_top_viewed_products(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

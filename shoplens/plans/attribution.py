@@ -6,11 +6,11 @@ came through a campaign.  Each journey that ends in an order and has touches
 credits one order: all to the first touch, all to the last touch, or split
 evenly over the touches (linear).
 
-Journey numbers come from two bounded windows instead of one window over a
-user's whole history: orders are counted per user and day, a running sum over
-the user's days gives the orders before each day, and a window over one
-user-day's rows adds the orders earlier that day.  Neither window grows with a
-user's total number of rows.
+Journey numbers come from three bounded windows instead of one window over a
+user's whole history: orders are counted per user and minute, running sums
+over the user's days and over a day's minutes give the orders before each
+minute, and a window over one minute's rows adds the orders earlier in it.  No
+window grows with a user's total number of rows.
 """
 
 from __future__ import annotations
@@ -34,15 +34,20 @@ def journeys(actions: DataFrame) -> DataFrame:
                     | ((F.col("action_type") == F.lit(VISIT)) & F.col("campaign_id").isNotNull()))
             .select("user_id", "action_id", "campaign_id", F.col("action_timestamp").alias("ts"),
                     (F.col("action_type") == F.lit(ORDER)).alias("is_order"))
-            .withColumn("day", utc_day("ts")))
-    per_day = rows.groupBy("user_id", "day").agg(F.count_if("is_order").alias("_day_orders"))
+            .withColumns({"day": utc_day("ts"), "minute": F.floor(F.unix_seconds("ts") / 60)}))
+    per_minute = rows.groupBy("user_id", "day", "minute").agg(F.count_if("is_order").alias("_minute_orders"))
+    per_day = per_minute.groupBy("user_id", "day").agg(F.sum("_minute_orders").alias("_day_orders"))
     wd = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     before_day = per_day.withColumn("_before", F.coalesce(F.sum("_day_orders").over(wd), F.lit(0)))
-    # Within a day, an order at the same time as a touch comes after it.
-    wr = Window.partitionBy("user_id", "day").orderBy("ts", F.col("is_order"), "action_id") \
+    wm = Window.partitionBy("user_id", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before_minute = (per_minute.withColumn("_in_day", F.coalesce(F.sum("_minute_orders").over(wm), F.lit(0)))
+                     .join(before_day.select("user_id", "day", "_before"), ["user_id", "day"])
+                     .select("user_id", "minute", (F.col("_before") + F.col("_in_day")).alias("_before")))
+    # An order at the same time as a touch comes after it.
+    wr = Window.partitionBy("user_id", "minute").orderBy("ts", F.col("is_order"), "action_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_earlier", F.coalesce(F.sum(F.col("is_order").cast("int")).over(wr), F.lit(0)))
-    return within.join(before_day.select("user_id", "day", "_before"), ["user_id", "day"]) \
+    return within.join(before_minute, ["user_id", "minute"]) \
         .withColumn("journey", F.col("_before") + F.col("_earlier"))
 
 

@@ -7,19 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.ages import age_band, age_years
+from shoplens.functions.ages import AS_OF_DATE, age_band, age_years
 from shoplens.functions.numbers import CENTS, to_double
-from shoplens.operators.sales import net_total, placed_rows, sales_groups
+from shoplens.operators.sales import net_total, net_total_or_zero, placed_rows, sales_groups
 from shoplens.sources.tables import ShopTables, open_tables
 
 # Day recency is measured to: the last day of the order data's span.
 RECENCY_AS_OF = dt.date(2024, 12, 31)
+# Day the age group report takes ages on: the end of its first year of data.
+REPORT_AS_OF = dt.date(2022, 12, 31)
 
 
-def shopper_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shopper's age on 2024-06-30 and both age bands the analyses use."""
+def shopper_age_bands(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Each shopper's age on ``as_of`` and both age bands the analyses use."""
     t = open_tables(spark, data_dir)
-    age = age_years("date_of_birth")
+    age = age_years("date_of_birth", as_of)
     return t.shoppers.select("id", age.alias("age"), age_band(age).alias("age_group"),
                              age_band(age, fallback="60+").alias("sales_age_group"))
 
@@ -31,6 +33,24 @@ def _user_net(t: ShopTables) -> DataFrame:
     return groups.groupBy("user_id").agg(net_total().alias("_net"))
 
 
+def age_group_report(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Shoppers, visitors, buyers and net sales per age band, with ages taken on ``as_of``.
+
+    Minors and unknown ages form the NULL band.  Rows of any date count.
+    """
+    t = open_tables(spark, data_dir)
+    visited = (t.actions.filter((F.col("action_type") == F.lit("website_visit")) & F.col("user_id").isNotNull())
+               .select("user_id").distinct().withColumn("_visited", F.lit(True)))
+    bought = placed_rows(t.orders).filter(F.col("user_id").isNotNull()).select("user_id").distinct() \
+        .withColumn("_bought", F.lit(True))
+    net = (sales_groups(t.orders.filter(F.col("user_id").isNotNull()), t.products, t.offers, keys=["user_id"])
+           .groupBy("user_id").agg(F.sum("net_scaled").alias("net_scaled")))
+    bands = t.shoppers.select(F.col("id").alias("user_id"), age_band(age_years("date_of_birth", as_of)).alias("age_group"))
+    return (bands.join(visited, "user_id", "left").join(bought, "user_id", "left").join(net, "user_id", "left")
+            .groupBy("age_group").agg(F.count(F.lit(1)).alias("shoppers"), F.count("_visited").alias("visitors"),
+                                      F.count("_bought").alias("buyers"), to_double(net_total_or_zero()).alias("net_sales")))
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per shopper: placed rows, orders, first and last day, cancellations, net sales."""
     t = open_tables(spark, data_dir)

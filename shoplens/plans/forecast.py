@@ -34,7 +34,10 @@ def monthly_category_series(t) -> DataFrame:
     categories = sales.select("category").distinct()
     grid = with_one_row(categories, span).select(
         "category", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return grid.join(sales, ["category", "month"], "left").select(
+    known = sales.select(F.col("category").alias("_category"), F.col("month").alias("_month"), "net_sales")
+    # NULL is a category like any other.
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("month") == F.col("_month"))
+    return grid.join(known, same, "left").select(
         "category", "month", F.coalesce(to_double("net_sales"), F.lit(0.0)).alias("net_sales"))
 
 
@@ -48,12 +51,13 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 3)
     level = with_last.groupBy("category").agg(
         F.avg(F.when(recent, F.col("net_sales"))).alias("_level"),
         F.avg("net_sales").alias("_overall"))
-    season = series.groupBy("category", F.month("month").alias("_moy")).agg(F.avg("net_sales").alias("_moy_avg"))
+    season = series.groupBy(F.col("category").alias("_category"), F.month("month").alias("_month_number")) \
+        .agg(F.avg("net_sales").alias("_moy_avg"))
     future = with_one_row(level, last).select(
         "*", F.explode(F.sequence(F.add_months("_last", 1), F.add_months("_last", horizon),
                                   F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    grid = future.withColumn("_moy", F.month("month"))
-    fc = grid.join(season, ["category", "_moy"], "left")
+    fc = future.join(season, F.col("category").eqNullSafe(F.col("_category"))
+                     & (F.month("month") == F.col("_month_number")), "left")
     offset = F.coalesce(F.col("_moy_avg") - F.col("_overall"), F.lit(0.0))
     return fc.select("category", F.date_format("month", "yyyy-MM").alias("month"),
                      F.round(F.col("_level") + offset, 2).alias("forecast_sales"),

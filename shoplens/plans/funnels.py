@@ -10,12 +10,15 @@ all of the user's rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.ages import age_band, age_years
+from shoplens.functions.ages import AS_OF_DATE, age_band, age_years
+from shoplens.functions.campaigns import CAMPAIGN, NO_CAMPAIGN_FUNNEL
 from shoplens.functions.dates import utc_month
 from shoplens.functions.numbers import percent
 from shoplens.operators.funnel import (
@@ -70,10 +73,10 @@ def funnel_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_table(reach, STEP_LABELS, segments=["gender"])
 
 
-def funnel_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel per age band on 2024-06-30; minors and unknown ages form a NULL band."""
+def funnel_by_age_group(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """The funnel per age band on ``as_of``; minors and unknown ages form a NULL band."""
     t = open_tables(spark, data_dir)
-    flags = _known_user_flags(t, [age_band(age_years("date_of_birth")).alias("age_group")])
+    flags = _known_user_flags(t, [age_band(age_years("date_of_birth", as_of)).alias("age_group")])
     reach = flags.select("age_group", *[c.alias(n) for n, c in cumulative_reach(len(STEP_TYPES)).items()])
     return funnel_table(reach, STEP_LABELS, segments=["age_group"])
 
@@ -92,8 +95,8 @@ def funnel_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.bool_or(visit & F.col("campaign_id").isNull()).alias("_no_campaign")])
     known = flags.join(t.shoppers.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     segment = F.explode(F.array_compact(F.array(
-        F.when(F.col("_campaign"), F.lit("Campaign")),
-        F.when(F.col("_no_campaign"), F.lit("Non_Campaign")))))
+        F.when(F.col("_campaign"), F.lit(CAMPAIGN)),
+        F.when(F.col("_no_campaign"), F.lit(NO_CAMPAIGN_FUNNEL)))))
     reach = known.select(segment.alias("campaign_type"),
                          *[c.alias(n) for n, c in cumulative_reach(len(STEP_TYPES)).items()])
     return funnel_table(reach, STEP_LABELS, segments=["campaign_type"])

@@ -7,10 +7,12 @@ each time unless a job says otherwise.  Status values match exactly:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.ages import age_band, age_years
+from shoplens.functions.ages import AS_OF_DATE, age_band, age_years
 from shoplens.functions.dates import month_text
 from shoplens.functions.numbers import percent, to_double
 from shoplens.operators.gaps import daily_counts_with_previous_day, row_gaps
@@ -214,13 +216,13 @@ def cancellation_by_category_and_offer(spark: SparkSession, data_dir: str) -> Da
                     to_double(percent("cancelled_rows", "order_rows")).alias("cancel_rate"))
 
 
-def repeat_purchase_rate_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per age band, buyers and the share who placed orders on two or more days."""
+def repeat_purchase_rate_by_age_group(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Per age band on ``as_of``, buyers and the share who placed orders on two or more days."""
     t = open_tables(spark, data_dir)
     per_user = (_placed_user_days(t).groupBy("user_id")
                 .agg(F.count_distinct("day").alias("_days")))
     bands = t.shoppers.select(F.col("id").alias("user_id"),
-                              age_band(age_years("date_of_birth")).alias("age_group"))
+                              age_band(age_years("date_of_birth", as_of)).alias("age_group"))
     m = (per_user.join(bands, "user_id")
          .groupBy("age_group").agg(F.count(F.lit(1)).alias("buyers"),
                                    F.count_if(F.col("_days") >= 2).alias("repeat_buyers")))

@@ -1,69 +1,63 @@
-"""Product recommendations from implicit feedback with alternating least squares.
-
-Each shopper's affinity for a product is a weighted count of their views,
-carts and orders of it (order actions and placed order rows).  Spark ML's
-ALS factorises that sparse matrix on the executors; every shopper gets the
-``k`` best-scoring products, bought before or not.  ALS needs integer
-ids, so user and product ids are mapped to dense integers with
-``zipWithIndex``, which numbers rows partition by partition without moving
-them through the driver.
+"""Product recommendations from what shoppers with the same interests look at and buy.
+
+Each shopper's interest in a product is a weighted count of their views, carts
+and orders of it.  A shopper's strongest interests form a profile of bounded
+size; products that share many profiles are related, and each product keeps
+its closest relatives.  A shopper gets the relatives of their profile, ranked
+by how strongly the profile points to them.  Both joins are bounded by the
+sizes of profile and relatives, so no shopper is ever scored against the whole
+catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.operators.sales import placed_rows
-from shoplens.sources.tables import open_tables
+from shoplens.plans.quality import first_deliveries
+from shoplens.sources.tables import ShopTables, open_tables
 
-# Implicit-feedback weight of each action type.
-ACTION_WEIGHTS = (("website_visit", 1.0), ("click", 1.0), ("wishlist", 2.0), ("add_to_cart", 3.0),
-                  ("order", 5.0))
-# Weight of a placed order row.
+# Weight of each action type; a placed order row weighs as much as an order action.
+ACTION_WEIGHTS = {"website_visit": 1.0, "click": 1.0, "wishlist": 2.0, "add_to_cart": 3.0, "order": 5.0}
 ORDER_ROW_WEIGHT = 5.0
 
 
-def dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
-    """Map the distinct values of ``col`` to integers 0..n-1."""
-    distinct = ids.select(col).filter(F.col(col).isNotNull()).distinct()
-    schema = T.StructType([T.StructField(col, distinct.schema[col].dataType), T.StructField(out, T.IntegerType())])
-    rdd = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return distinct.sparkSession.createDataFrame(rdd, schema)
+def interests(t: ShopTables) -> DataFrame:
+    """(user_id, product_id, strength) of known users; a redelivered action counts once."""
+    weights = F.create_map(*[F.lit(x) for pair in ACTION_WEIGHTS.items() for x in pair])
+    actions = (first_deliveries(t.actions).filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+               .select("user_id", "product_id", weights[F.col("action_type")].alias("weight")).filter("weight is not null"))
+    orders = placed_rows(t.orders).filter(F.col("user_id").isNotNull()) \
+        .select("user_id", "product_id", F.lit(ORDER_ROW_WEIGHT).alias("weight"))
+    return actions.unionByName(orders).groupBy("user_id", "product_id").agg(F.log1p(F.sum("weight")).alias("strength"))
 
 
-def interactions(t) -> DataFrame:
-    weight = None
-    for action, w in ACTION_WEIGHTS:
-        cond = F.col("action_type") == F.lit(action)
-        weight = F.when(cond, F.lit(w)) if weight is None else weight.when(cond, F.lit(w))
-    acts = (t.actions.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-            .select("user_id", "product_id", weight.alias("w")).filter(F.col("w").isNotNull()))
-    orders = (placed_rows(t.orders).filter(F.col("user_id").isNotNull())
-              .select("user_id", "product_id", F.lit(ORDER_ROW_WEIGHT).alias("w"),
-                      F.lit(True).alias("_ordered")))
-    both = acts.withColumn("_ordered", F.col("w") >= F.lit(ORDER_ROW_WEIGHT)).unionByName(orders)
-    return both.groupBy("user_id", "product_id").agg(F.sum("w").alias("strength"),
-                                                     F.bool_or("_ordered").alias("ordered"))
+def _strongest(rows: DataFrame, per: str, by: str, n: int) -> DataFrame:
+    """The ``n`` rows of each ``per`` with the largest ``by``; ties by product id."""
+    order = Window.partitionBy(per).orderBy(F.desc(by), "product_id")
+    return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 16,
-                            seed: int = 3) -> DataFrame:
-    """The ``k`` best-scoring products per shopper (a top-k report)."""
-    from pyspark.ml.recommendation import ALS
+def recommend(strengths: DataFrame, k: int = 10, profile_size: int = 20, relatives: int = 20) -> DataFrame:
+    """(user_id, product_id, rank, score): the ``k`` best products per user of ``strengths`` (see ``interests``).
+
+    Products a user already knows may come back: many are bought again.
+    """
+    profiles = _strongest(strengths, "user_id", "strength", profile_size).drop("rank")
+    sizes = profiles.groupBy("product_id").agg(F.sum(F.col("strength") * F.col("strength")).alias("size"))
+    other = profiles.toDF("user_id", "seen", "seen_strength")
+    together = (profiles.join(other, "user_id").filter("product_id <> seen")
+                .groupBy("seen", "product_id").agg(F.sum(F.col("strength") * F.col("seen_strength")).alias("both")))
+    # Cosine similarity, so that the best-seller isn't everything's closest relative.
+    alike = (together.join(sizes, "product_id").join(sizes.toDF("seen", "seen_size"), "seen")
+             .select("seen", "product_id", (F.col("both") / F.sqrt(F.col("size") * F.col("seen_size"))).alias("likeness")))
+    related = _strongest(alike, "seen", "likeness", relatives).drop("rank")
+    scored = other.join(related, "seen").groupBy("user_id", "product_id").agg(
+        F.round(F.sum(F.col("seen_strength") * F.col("likeness")), 6).alias("score"))
+    return _strongest(scored, "user_id", "score", k).select("user_id", "product_id", "rank", "score")
 
-    t = open_tables(spark, data_dir)
-    inter = interactions(t)
-    users = dense_ids(inter, "user_id", "_u")
-    items = dense_ids(inter, "product_id", "_i")
-    data = inter.join(users, "user_id").join(items, "product_id") \
-        .withColumn("_r", F.log1p("strength"))
-    als = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
-              userCol="_u", itemCol="_i", ratingCol="_r", coldStartStrategy="drop")
-    model = als.fit(data)
-    recs = model.recommendForAllUsers(k).select("_u", F.posexplode("recommendations").alias("_pos", "_rec"))
-    top = recs.select("_u", F.col("_rec._i").alias("_i"), F.col("_rec.rating").alias("score"),
-                      (F.col("_pos") + 1).alias("rank"))
-    return (top.join(users, "_u").join(items, "_i")
-            .select("user_id", "product_id", F.col("rank").cast("int"), F.col("score").cast("double")))
+
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best-scoring products per shopper (a top-k report)."""
+    return recommend(interests(open_tables(spark, data_dir)), k)

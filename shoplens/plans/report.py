@@ -18,31 +18,24 @@ from shoplens.session import job_folder
 from shoplens.sources.sinks import write_parquet
 from shoplens.sources.tables import ShopTables
 
-# The analyses the report runs, by result folder name.
-ANALYSES: dict[str, Callable[[SparkSession, object], DataFrame]] = {
-    "funnel_overall": funnels.funnel_overall,
-    "funnel_by_gender": funnels.funnel_by_gender,
-    "funnel_by_age_group": funnels.funnel_by_age_group,
-    "funnel_by_campaign": funnels.funnel_by_campaign,
-    "funnel_by_category": funnels.funnel_by_category,
-    "sales_by_campaign": sales.sales_by_campaign,
-    "category_sales_by_campaign": sales.category_sales_by_campaign,
-    "sales_by_age_group": sales.sales_by_age_group,
-    "order_frequency": orders.order_frequency,
-    "monthly_category_sales": sales.monthly_category_sales,
-    "sales_by_category": sales.sales_by_category,
-    "top_products_by_category": sales.top_products_by_category,
-    "best_worst_product_by_category": sales.best_worst_product_by_category,
-    "monthly_sales_change": sales.monthly_sales_change,
-    "monthly_status_rates": orders.monthly_status_rates,
-    "monthly_category_cancellation": orders.monthly_category_cancellation,
-    "monthly_cancellation_change": orders.monthly_cancellation_change,
-    "sales_by_offer": sales.sales_by_offer,
-    "monthly_retention": orders.monthly_retention,
-    "monthly_retention_calendar": orders.monthly_retention_calendar,
-    "monthly_active_users": activity.monthly_active_users,
-    "customer_summary": customers.customer_summary,
-}
+# The analyses the report runs; each result's folder has the function's name.
+ANALYSES: dict[str, Callable[[SparkSession, object], DataFrame]] = {job.__name__: job for job in (
+    funnels.funnel_overall, funnels.funnel_by_gender, funnels.funnel_by_age_group, funnels.funnel_by_campaign,
+    funnels.funnel_by_category, funnels.funnel_custom_steps, funnels.funnel_ordered_steps, funnels.funnel_step_durations,
+    funnels.funnel_by_visit_month, funnels.funnel_by_campaign_id, funnels.cart_abandonment_by_category,
+    funnels.product_conversion_rates, funnels.time_to_first_order,
+    sales.sales_by_campaign, sales.category_sales_by_campaign, sales.sales_by_age_group, sales.sales_by_gender,
+    sales.sales_by_category, sales.sales_by_offer, sales.monthly_category_sales, sales.top_products_by_category,
+    sales.best_worst_product_by_category, sales.monthly_sales_change, sales.top_n_products_by_category,
+    sales.sales_rollup_category_month, sales.offer_category_pivot, sales.top_customers, sales.daily_sales_filled,
+    sales.rolling_28_day_sales, sales.campaign_window_sales, sales.category_share_within_month, sales.yearly_sales_change,
+    sales.average_order_value_by_month,
+    orders.order_frequency, orders.order_gaps, orders.monthly_status_rates, orders.monthly_status_rates_plain,
+    orders.monthly_category_cancellation, orders.monthly_cancellation_change, orders.monthly_retention,
+    orders.monthly_retention_calendar, orders.cohort_retention_matrix, orders.new_vs_returning_buyers_by_month,
+    orders.cancellation_rate_by_offer, orders.cancellation_by_category_and_offer, orders.repeat_purchase_rate_by_age_group,
+    activity.monthly_active_users, customers.customer_summary,
+)}
 
 
 def write_full_report(spark: SparkSession, data_dir: str, output_dir: str, strict: bool = False) -> DataFrame:

@@ -13,12 +13,15 @@ offer and the job's order-side keys before joining the dimensions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.ages import age_band, age_years
+from shoplens.functions.ages import AS_OF_DATE, age_band, age_years
+from shoplens.functions.campaigns import campaign_label
 from shoplens.functions.dates import month_text
 from shoplens.functions.numbers import CENTS, change_percent, money_per, to_double
 from shoplens.functions.pricing import EXACT_THIRDS_PRICING, STANDARD_PRICING, OfferPricing
@@ -60,9 +63,7 @@ def _with_share(totals: DataFrame, out: str, within: Sequence[str] = ()) -> Data
 def sales_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales with and without a campaign and each side's percent of the total."""
     t = open_tables(spark, data_dir)
-    orders = t.orders.withColumn(
-        "campaign_type",
-        F.when(F.col("campaign_id").isNotNull(), F.lit("Campaign")).otherwise(F.lit("Non Campaign")))
+    orders = t.orders.withColumn("campaign_type", campaign_label())
     totals = (_groups(t, orders, keys=["campaign_type"])
               .groupBy("campaign_type").agg(net_total().alias("total_sales")))
     return _with_share(totals, "percentage_sales").select("campaign_type", "total_sales", "percentage_sales")
@@ -88,10 +89,10 @@ def _shopper_attributes(t: ShopTables, cols: Sequence[Column]) -> DataFrame:
     return t.shoppers.select(F.col("id").alias("user_id"), *cols)
 
 
-def sales_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net sales of known shoppers per age band; ages outside 18-60 and unknown count as 60+."""
+def sales_by_age_group(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Net sales of known shoppers per age band on ``as_of``; ages outside 18-60 and unknown count as 60+."""
     t = open_tables(spark, data_dir)
-    bands = _shopper_attributes(t, [age_band(age_years("date_of_birth"), fallback="60+").alias("age_group")])
+    bands = _shopper_attributes(t, [age_band(age_years("date_of_birth", as_of), fallback="60+").alias("age_group")])
     totals = (_groups(t, keys=["user_id"]).join(bands, "user_id")
               .groupBy("age_group").agg(net_total().alias("total_sales")))
     return _with_share(totals, "sales_contribution_percentage").select(

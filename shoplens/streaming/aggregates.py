@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_day, parse_event_time, utc_day
-from shoplens.functions.numbers import CENTS, round_money, to_double
-from shoplens.functions.pricing import STANDARD_PRICING, gross_amount
-from shoplens.operators.joins import bounded_broadcast
+from shoplens.functions.numbers import round_money, to_double
+from shoplens.functions.pricing import STANDARD_PRICING
 from shoplens.operators.sales import placed_rows
 from shoplens.session import job_folder
 from shoplens.sources.tables import read_raw
@@ -24,8 +23,6 @@ VISIT = "website_visit"
 # How long after an hour ends its counts are closed, and the on-time bound of a row.
 HOURLY_DELAY = "2 hours"
 HOURLY_DELAY_SECONDS = 2 * 3600
-# Redeliveries arrive up to three days after the first delivery.
-REDELIVERY_HORIZON = "4 days"
 
 
 def _delay_seconds(ts, received):
@@ -100,27 +97,37 @@ def streaming_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_daily_sales(spark: SparkSession, source_dir: str, target_dir: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Keep per-day net sales of streamed order rows, joined to static products and offers."""
+    """Keep per-day net sales of streamed order rows, priced with static products and offers.
+
+    The stream only sums quantities per day, product and offer; those sums are
+    priced once per batch, for the days it touches.
+    """
     base = target_dir.rstrip("/")
     products = read_raw(spark, source_dir, "products").select(F.col("id").alias("product_id"), "price")
-    offers = bounded_broadcast(read_raw(spark, source_dir, "offers")
-                               .select(F.col("id").alias("offer_id"), "offer_name"))
-    stream = table_stream(spark, source_dir, "order_rows", max_files_per_trigger)
-    rows = (placed_rows(stream).withColumn("day", parse_day("date")).filter(F.col("day").isNotNull())
-            .join(products, "product_id").join(offers, "offer_id"))
-    p = STANDARD_PRICING
-    gross = gross_amount(F.col("quantity"), F.col("price"))
-    scaled = p.scaled_amount(gross, F.lit(1), F.col("offer_name"))
-    daily = rows.groupBy("day").agg(F.sum(scaled).alias("_net"), F.count(F.lit(1)).alias("sales_rows"))
-    writer = daily.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: append_versions(df, bid, f"{base}/versions"))
-    run_available(writer, f"{base}/checkpoint")
+    offers = read_raw(spark, source_dir, "offers").select(F.col("id").alias("offer_id"), "offer_name")
+    keys = ["day", "product_id", "offer_id"]
+    sums = (placed_rows(table_stream(spark, source_dir, "order_rows", max_files_per_trigger))
+            .withColumn("day", parse_day("date")).filter(F.col("day").isNotNull() & F.col("offer_id").isNotNull())
+            .groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.count("quantity").alias("lines"),
+                                F.count(F.lit(1)).alias("sales_rows")))
+
+    def price(batch: DataFrame, batch_id: int) -> None:
+        append_versions(batch, batch_id, f"{base}/sums")
+        touched = spark.read.parquet(f"{base}/sums").filter(F.col("_batch_id") == batch_id).select("day").distinct()
+        current = latest_versions(spark, f"{base}/sums", keys, [*keys, "quantity", "lines", "sales_rows"])
+        priced = current.join(touched, "day", "left_semi").join(products, "product_id").join(offers, "offer_id")
+        gross = F.col("quantity").cast("decimal(20,0)") * F.col("price")
+        net = STANDARD_PRICING.scaled_amount(gross, F.col("lines"), F.col("offer_name"))
+        append_versions(priced.groupBy("day").agg(F.sum(net).alias("_net"), F.sum("sales_rows").alias("sales_rows")),
+                        batch_id, f"{base}/versions")
+
+    run_available(sums.writeStream.outputMode("update").foreachBatch(price), f"{base}/checkpoint")
 
 
 def daily_sales_table(spark: SparkSession, target_dir: str) -> DataFrame:
     latest = latest_versions(spark, f"{target_dir.rstrip('/')}/versions", ["day"], ["day", "_net", "sales_rows"])
     return latest.select("day", to_double(round_money(STANDARD_PRICING.unscale(F.col("_net")))).alias("net_sales"),
-                         "sales_rows").filter(F.col("sales_rows") > 0)
+                         "sales_rows")
 
 
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,15 +143,14 @@ def start_campaign_visit_counts(spark: SparkSession, source_dir: str, target_dir
                                 max_files_per_trigger: int | None = None) -> None:
     """Running distinct visits, distinct visitors and first visit time per campaign.
 
-    Visits are de-duplicated by action id within the redelivery horizon;
-    visitors by (campaign, user), whose state grows only with distinct pairs.
+    Visits are de-duplicated by action id, visitors by user, each within its
+    campaign and however late a row comes; the state keeps those pairs.
     """
     base = target_dir.rstrip("/")
     visits = (table_stream(spark, source_dir, "user_actions", max_files_per_trigger)
               .filter((F.col("action_type") == F.lit(VISIT)) & F.col("campaign_id").isNotNull())
               .withColumn("ts", parse_event_time("action_timestamp")))
-    per_visit = (visits.withWatermark("received_at", REDELIVERY_HORIZON)
-                 .dropDuplicatesWithinWatermark(["action_id"])
+    per_visit = (visits.dropDuplicates(["campaign_id", "action_id"])
                  .groupBy("campaign_id").agg(F.count(F.lit(1)).alias("visits"),
                                              F.min("ts").alias("first_visit_at")))
     run_available(per_visit.writeStream.outputMode("update").foreachBatch(

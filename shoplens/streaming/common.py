@@ -13,14 +13,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``data_dir`` with its explicit schema.
 
-    Files named ``{name}.parquet`` or ``{name}*.parquet`` in the folder are
-    picked up as they appear; each becomes part of a micro-batch.
+    Whatever matches ``{name}*.parquet`` is picked up as it appears, single
+    files as well as the files of a folder of that name.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -44,7 +43,7 @@ def append_versions(batch: DataFrame, batch_id: int, path: str) -> None:
     Readers keep one copy per (key, batch id), so a replay after a crash
     never counts twice.
     """
-    batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).coalesce(1) \
+    batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")) \
         .write.mode("append").parquet(path)
 
 

@@ -1,112 +1,49 @@
-"""Custom stateful streams: the live shopping funnel and browsing sessions.
+"""Streams whose result is kept per user: the live shopping funnel and browsing sessions.
 
-Both keep per-user state with ``applyInPandasWithState``, so only the users
-present in a micro-batch are touched, and the state store (checkpointed)
-carries everything between batches and across restarts.
+Streaming aggregations reduce the log to a few rows per user, which each
+micro-batch upserts into a table (``append_versions``); the published result
+is computed from that table.  The state sits in the checkpoint, so a restart
+goes on where the last run stopped, and no arrival order loses a row.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.dates import parse_event_time
-from shoplens.functions.numbers import percent
-from shoplens.operators.funnel import SHOPPING_STEPS
+from shoplens.operators.funnel import SHOPPING_STEPS, cumulative_reach, funnel_table, step_flag_name, step_flags
 from shoplens.session import job_folder
 from shoplens.streaming.common import append_versions, latest_versions, run_available, table_stream
 
 STEP_TYPES = [t for t, _ in SHOPPING_STEPS]
 STEP_LABELS = [label for _, label in SHOPPING_STEPS]
-
-# The state functions run in Python workers; ship them by value so the
-# workers need nothing but pandas, whether or not this package is installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# --- live funnel ----------------------------------------------------------
-
-LEVEL_SCHEMA = "old_level int, new_level int"
-FLAGS_SCHEMA = "flags string"
-
-
-def _level(flags: list[bool], anonymous: bool) -> int:
-    level = 0
-    for f in flags:
-        if not f:
-            break
-        level += 1
-    return min(level, 1) if anonymous else level
-
-
-def _advance_flags(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a user's new rows into their step flags; emit the change of funnel level."""
-    flags = json.loads(state.get[0]) if state.exists else [False] * len(STEP_TYPES)
-    anonymous = key[0] is None or pd.isna(key[0])
-    old = _level(flags, anonymous)
-    for pdf in batches:
-        present = set(pdf["action_type"].unique())
-        flags = [f or (t in present) for f, t in zip(flags, STEP_TYPES)]
-    new = _level(flags, anonymous)
-    state.update((json.dumps(flags),))
-    if new != old:
-        yield pd.DataFrame({"old_level": [old], "new_level": [new]})
-
-
-def _publish(spark: SparkSession, base: str):
-    deltas_path, published_path = f"{base}/deltas", f"{base}/published"
-
-    def publish(levels: DataFrame, batch_id: int) -> None:
-        n = len(STEP_TYPES)
-        delta = levels.agg(*[(F.count_if(F.col("new_level") >= k) - F.count_if(F.col("old_level") >= k))
-                             .alias(f"d{k}") for k in range(1, n + 1)])
-        rows = delta.select(F.inline(F.array(*[F.struct(F.lit(k).alias("step_number"),
-                                                         F.col(f"d{k}").alias("delta"))
-                                               for k in range(1, n + 1)])))
-        append_versions(rows, batch_id, deltas_path)
-        # One copy per (batch, step): a replayed batch wrote identical rows.
-        counts = (spark.read.parquet(deltas_path).groupBy("_batch_id", "step_number")
-                  .agg(F.first("delta").alias("delta"))
-                  .groupBy("step_number").agg(F.sum("delta").alias("users")))
-        append_versions(_funnel_rows(counts), batch_id, published_path)
-
-    return publish
-
-
-def _funnel_rows(counts: DataFrame) -> DataFrame:
-    labels = F.element_at(F.array(*[F.lit(x) for x in STEP_LABELS]), F.col("step_number"))
-    w = Window.orderBy("step_number")
-    prev = F.lag("users").over(w)
-    return counts.select("step_number", labels.alias("action_type"), F.col("users").cast("bigint"),
-                         prev.cast("bigint").alias("prev_step_users")) \
-        .withColumn("drop_percentage",
-                    percent(F.col("prev_step_users") - F.col("users"), F.col("prev_step_users")).cast("double"))
+SESSION_GAP_SECONDS = 30 * 60
 
 
 def start_funnel(spark: SparkSession, source_dir: str, target_dir: str,
                  max_files_per_trigger: int | None = None) -> None:
     """Keep the four-step funnel current; after every batch a new snapshot is published."""
     base = target_dir.rstrip("/")
-    rows = (table_stream(spark, source_dir, "user_actions", max_files_per_trigger)
-            .filter(F.col("action_type").isin(STEP_TYPES)).select("user_id", "action_type"))
-    levels = rows.groupBy("user_id").applyInPandasWithState(
-        _advance_flags, LEVEL_SCHEMA, FLAGS_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    run_available(levels.writeStream.outputMode("update").foreachBatch(_publish(spark, base)),
-                  f"{base}/checkpoint")
+    flags = step_flags(table_stream(spark, source_dir, "user_actions", max_files_per_trigger), STEP_TYPES)
+    reached = cumulative_reach(len(STEP_TYPES), later_guard=F.col("user_id").isNotNull())
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        append_versions(batch, batch_id, f"{base}/users")
+        users = latest_versions(spark, f"{base}/users", ["user_id"],
+                                ["user_id", *[step_flag_name(k) for k in range(len(STEP_TYPES))]])
+        rows = funnel_table(users.select(*[c.alias(name) for name, c in reached.items()]), STEP_LABELS,
+                            keep_empty_steps=True, with_step_number=True)
+        append_versions(rows, batch_id, f"{base}/published")
+
+    run_available(flags.writeStream.outputMode("update").foreachBatch(publish), f"{base}/checkpoint")
 
 
 def published_funnel(spark: SparkSession, target_dir: str) -> DataFrame:
     """The latest published funnel snapshot (four rows in step order)."""
-    snap = spark.read.parquet(f"{target_dir.rstrip('/')}/published")
-    last = snap.agg(F.max("_batch_id").alias("_batch_id"))
-    return (snap.join(last, "_batch_id").orderBy("step_number")
-            .select("action_type", "users", "prev_step_users", "drop_percentage"))
+    return latest_versions(spark, f"{target_dir.rstrip('/')}/published", ["step_number"],
+                           ["step_number", "action_type", "users", "prev_step_users", "drop_percentage"]) \
+        .orderBy("step_number").drop("step_number")
 
 
 def streaming_funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,131 +53,55 @@ def streaming_funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_funnel(spark, target)
 
 
-# --- sessions -------------------------------------------------------------
-
-SESSION_GAP_US = 30 * 60 * 1_000_000
-# Sessions stay in state this long after their end, in arrival time, so late
-# rows and redeliveries (up to three days late) still merge into them.
-SESSION_HORIZON_US = 4 * 24 * 3600 * 1_000_000
-SESSION_OUT_SCHEMA = ("user_id long, start_us long, end_us long, actions long, "
-                      "reached_order boolean, is_current boolean, closed boolean")
-SESSION_STATE_SCHEMA = "sessions string"
+def sessions_of(slots: DataFrame) -> DataFrame:
+    """Browsing sessions from half-hour slots (user_id, slot, first_at, last_at, actions, reached_order).
 
-
-def merge_sessions(sessions: list[list], ts_us, action_ids, is_order) -> list[list]:
-    """Merge new events into a user's sessions with the 30-minute gap rule.
-
-    ``sessions`` are ``[start_us, end_us, action_ids, reached_order]``; the
-    events are parallel sequences of times, action ids and order flags.
-    Events whose action id a session already holds are redeliveries and are
-    ignored.  Sessions and single events are intervals; sorted by start, an
-    interval joins the current session when it begins at most 30 minutes
-    after that session's end.
-    """
-    known = {a for x in sessions for a in x[2]}
-    intervals = [(x[0], x[1], set(x[2]), bool(x[3])) for x in sessions]
-    for t, a, o in zip(ts_us, action_ids, is_order):
-        a = int(a)
-        if a in known:
-            continue
-        known.add(a)
-        intervals.append((int(t), int(t), {a}, bool(o)))
-    intervals.sort(key=lambda x: (x[0], x[1]))
-    merged: list[list] = []
-    for start, end, ids, order in intervals:
-        if merged and start - merged[-1][1] <= SESSION_GAP_US:
-            last = merged[-1]
-            last[1] = max(last[1], end)
-            last[2] |= ids
-            last[3] = last[3] or order
-        else:
-            merged.append([start, end, set(ids), order])
-    return [[a, b, sorted(ids), o] for a, b, ids, o in merged]
-
-
-def _advance_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a user's new rows into their open sessions; close sessions past the horizon.
-
-    Emits tombstones for sessions merged away (``is_current`` false), the new
-    or changed sessions, and sessions leaving the state (``closed``), all in
-    one frame.
+    Two actions in one slot are never more than 30 minutes apart, so only the
+    gaps between a user's slots can end a session.
     """
-    user = int(key[0])
-    old = json.loads(state.get[0]) if state.exists else []
-    sessions = old
-    if not state.hasTimedOut:
-        ts, ids, orders = [], [], []
-        for pdf in batches:
-            ts.extend(pdf["ts_us"].tolist())
-            ids.extend(pdf["action_id"].tolist())
-            orders.extend(pdf["is_order"].tolist())
-        if ts:
-            sessions = merge_sessions(old, ts, ids, orders)
-    limit = state.getCurrentWatermarkMs() * 1000 - SESSION_GAP_US - SESSION_HORIZON_US
-    keep = [x for x in sessions if x[1] > limit]
-    old_by_start = {x[0]: x for x in old}
-    starts = {x[0] for x in sessions}
-    rows = [(x, False, False) for x in old if x[0] not in starts]
-    rows += [(x, True, False) for x in sessions if old_by_start.get(x[0]) != x]
-    rows += [(x, True, True) for x in sessions if x[1] <= limit]
-    if keep:
-        state.update((json.dumps(keep),))
-        state.setTimeoutTimestamp((max(x[1] for x in keep) + SESSION_GAP_US + SESSION_HORIZON_US) // 1000)
-    else:
-        state.remove()
-    if rows:
-        yield pd.DataFrame({
-            "user_id": [user] * len(rows),
-            "start_us": [x[0] for x, _, _ in rows],
-            "end_us": [x[1] for x, _, _ in rows],
-            "actions": [len(x[2]) for x, _, _ in rows],
-            "reached_order": [bool(x[3]) for x, _, _ in rows],
-            "is_current": [c for _, c, _ in rows],
-            "closed": [c for _, _, c in rows],
-        })
+    by_user = Window.partitionBy("user_id").orderBy("slot")
+    gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_user))
+    starts = F.when(gap <= SESSION_GAP_SECONDS * 1_000_000, 0).otherwise(1)
+    numbered = slots.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(by_user))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
+        F.sum("actions").alias("actions"), F.bool_or("reached_order").alias("reached_order")).drop("_session")
 
 
 def start_sessions(spark: SparkSession, source_dir: str, target_dir: str,
                    max_files_per_trigger: int | None = None) -> None:
-    """Sessionize each user's actions (30-minute gap), upserting sessions as they change.
+    """Sessionize each user's actions (30-minute gap) and correct sessions that late rows change.
 
-    A session leaves the state (and is recorded as closed) once arrival time
-    has passed its end by the gap plus the lateness horizon.
+    The deliveries of an action differ in their arrival time only, so whichever
+    comes first counts.  The state holds the action ids seen and a row per user
+    and half hour.  Each batch writes anew the sessions of the users it touches.
     """
     base = target_dir.rstrip("/")
-    rows = (table_stream(spark, source_dir, "user_actions", max_files_per_trigger)
-            .withColumn("ts", parse_event_time("action_timestamp"))
-            .filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-            .select("user_id", "received_at", F.unix_micros("ts").alias("ts_us"), "action_id",
-                    (F.col("action_type") == F.lit("order")).alias("is_order"))
-            .withWatermark("received_at", "1 hour"))
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        _advance_sessions, SESSION_OUT_SCHEMA, SESSION_STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # One write per batch: a second action on the batch would run the state step again.
-        sessions = batch.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
-                                F.timestamp_micros("end_us").alias("session_end"), "actions",
-                                "reached_order", "is_current", "closed")
-        append_versions(sessions, batch_id, f"{base}/sessions")
-
-    run_available(out.writeStream.outputMode("update").foreachBatch(sink), f"{base}/checkpoint")
+    ts = parse_event_time("action_timestamp")
+    slots = (table_stream(spark, source_dir, "user_actions", max_files_per_trigger)
+             .select("user_id", "action_id", "action_type", ts.alias("ts"))
+             .filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+             .dropDuplicates(["action_id"])
+             .groupBy("user_id", F.floor(F.unix_seconds("ts") / SESSION_GAP_SECONDS).alias("slot"))
+             .agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"), F.count(F.lit(1)).alias("actions"),
+                  F.bool_or(F.col("action_type") == F.lit("order")).alias("reached_order")))
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_versions(batch, batch_id, f"{base}/slots")
+        touched = spark.read.parquet(f"{base}/slots").filter(F.col("_batch_id") == batch_id).select("user_id").distinct()
+        current = latest_versions(spark, f"{base}/slots", ["user_id", "slot"],
+                                  ["user_id", "slot", "first_at", "last_at", "actions", "reached_order"])
+        append_versions(sessions_of(current.join(touched, "user_id", "left_semi")), batch_id, f"{base}/sessions")
 
-def closed_sessions(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Sessions that have left the state: no later row can change them."""
-    rows = spark.read.parquet(f"{target_dir.rstrip('/')}/sessions")
-    return rows.filter(F.col("closed")).select("user_id", "session_start", "session_end", "actions",
-                                                "reached_order").distinct()
+    run_available(slots.writeStream.outputMode("update").foreachBatch(merge), f"{base}/checkpoint")
 
 
 def session_table(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Current sessions: the latest version of each (user, start), tombstones removed."""
-    latest = latest_versions(spark, f"{target_dir.rstrip('/')}/sessions", ["user_id", "session_start"],
-                             ["user_id", "session_start", "session_end", "actions", "reached_order",
-                              "is_current"])
-    return latest.filter(F.col("is_current")).drop("is_current")
+    """Current sessions: those that the last batch with a row of the user wrote."""
+    written = spark.read.parquet(f"{target_dir.rstrip('/')}/sessions")
+    last = written.groupBy("user_id").agg(F.max("_batch_id").alias("_batch_id"))
+    return written.join(last, ["user_id", "_batch_id"]).dropDuplicates(["user_id", "session_start"]).select(
+        "user_id", "session_start", "session_end", "actions", "reached_order")
 
 
 def streaming_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

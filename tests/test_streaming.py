@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_event_time
 from shoplens.streaming import aggregates, ingest, reference_sql, stateful
-from shoplens.plans import reference_sql as plan_sql
+from shoplens.plans import funnels
 from tests.compare import diff, duckdb_over
 
 PARTS = 4
@@ -77,8 +77,7 @@ def test_ingest_restart_loses_and_duplicates_nothing(spark, tmp_path, staged, sa
 
 def test_live_funnel_ends_equal_to_batch_funnel(spark, tmp_path, staged, sample):
     target = _run_twice(stateful.start_funnel, spark, tmp_path, staged, sample)
-    problems = diff(stateful.published_funnel(spark, target), duckdb_over(sample), plan_sql("funnel_overall"))
-    assert not problems, "\n".join(problems)
+    assert stateful.published_funnel(spark, target).collect() == funnels.funnel_overall(spark, sample).collect()
     snapshots = spark.read.parquet(f"{target}/published").select("_batch_id").distinct().count()
     assert snapshots >= PARTS  # one published funnel per batch
 
@@ -127,3 +126,21 @@ def test_hourly_counts_emit_closed_windows_once_and_exactly(spark, tmp_path, sta
     assert closed.join(got, ["window_start", "action_type"], "left_anti").count() == 0
     late = spark.read.parquet(f"{target}/late_rows").count()
     assert late == raw.count() - on_time.count()
+
+
+@pytest.mark.parametrize("start,table,name", [
+    (stateful.start_sessions, stateful.session_table, "streaming_sessions"),
+    (aggregates.start_campaign_visit_counts, aggregates.campaign_visit_table, "streaming_campaign_visit_counts"),
+])
+def test_a_folder_in_any_arrival_order_gives_the_same_table(spark, tmp_path, staged, sample, start, table, name):
+    # The latest arrivals are read first, from the files of one folder.
+    source = tmp_path / "source"
+    folder = source / "user_actions.parquet"
+    folder.mkdir(parents=True)
+    target = str(tmp_path / "target")
+    for parts in ((3, 1), (0, 2)):
+        for i in parts:
+            shutil.copy(staged / f"user_actions_{i}.parquet", folder / f"part-{i}.parquet")
+        start(spark, str(source), target, max_files_per_trigger=1)
+    problems = diff(table(spark, target), duckdb_over(sample), reference_sql(name))
+    assert not problems, "\n".join(problems)
