@@ -95,7 +95,8 @@ def first_deliveries(actions: DataFrame) -> DataFrame:
     """One row per action_id: the delivery with the smallest received_at.
 
     A minimum over a struct led by received_at combines map-side, so an
-    action delivered many times never gathers its copies in one place.
+    action delivered many times never gathers its copies in one place.  Minima of
+    structs with text are found by sorting, before and after the shuffle.
     """
     others = [c for c in ACTION_COLUMNS if c not in ("action_id", "received_at")]
     first = F.min(F.struct("received_at", *others)).alias("_first")
