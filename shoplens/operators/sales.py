@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import round_money
 from shoplens.functions.pricing import STANDARD_PRICING, OfferPricing
-from shoplens.operators.joins import bounded_broadcast
 
 PLACED = "placed"
 
@@ -51,7 +50,7 @@ def sales_groups(orders: DataFrame, products: DataFrame, offers: DataFrame,
     prod = products.select(F.col("id").alias("product_id"), F.col("price").alias("_price"),
                            *product_cols)
     joined = pre.join(prod, "product_id")
-    off = bounded_broadcast(offers.select(F.col("id").alias("offer_id"), "offer_name"))
+    off = offers.select(F.col("id").alias("offer_id"), "offer_name")
     joined = joined.join(off, "offer_id", "left" if keep_offerless else "inner")
     gross = F.col("_qty").cast("decimal(20,0)") * F.col("_price")
     net = pricing.scaled_amount(gross, F.col("_qty_rows"), F.col("offer_name"))

@@ -10,8 +10,10 @@ def reference_sql(name: str) -> str:
 
     These statements are written independently of the Spark plans (joins and
     set operations rather than single-pass flags) and serve as their tests.
+    ``{sales_lines}`` in a statement stands for the priced sales lines they share.
     """
-    return (_HERE / f"{name}.sql").read_text()
+    lines = (_HERE / "fragments" / "sales_lines.sql").read_text().rstrip()
+    return (_HERE / f"{name}.sql").read_text().replace("{sales_lines}", lines)
 
 
 def reference_sql_names() -> list[str]:

@@ -6,13 +6,17 @@ is taken from the UTC event time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.campaigns import NO_CAMPAIGN_FUNNEL, NO_CAMPAIGN_SALES, campaign_label
 from shoplens.functions.dates import utc_day, utc_month
+from shoplens.functions.numbers import percent
 from shoplens.operators.funnel import SHOPPING_STEPS
 from shoplens.operators.rates import value_rates
+from shoplens.operators.sessions import number_sessions
+from shoplens.plans.quality import first_deliveries
+from shoplens.session import stored
 from shoplens.sources.tables import ShopTables, open_tables
 
 VISIT = "website_visit"
@@ -95,3 +99,32 @@ def approx_top_viewed_products(spark: SparkSession, data_dir: str, min_share: fl
     joined = per_product.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return joined.filter(F.col("_views") >= F.col("_total") * F.lit(min_share)).select(
         "product_id", F.col("_views").cast("double").alias("views_estimate"))
+
+
+def session_paths(actions: DataFrame) -> DataFrame:
+    """(user_id, path) of each browsing session of ``actions``, one row per action with a user and a time.
+
+    A path lists the action types in order, runs of the same type once.  Runs
+    are folded within each minute, then within the session, so a busy user's
+    actions are never sorted in one place.
+    """
+    def folded(steps: Column) -> Column:
+        return F.filter(steps, lambda step, i: (i == 0) | (step != F.get(steps, i - 1)))
+
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("action_timestamp", "action_id", "action_type"))),
+                           lambda a: a["action_type"])
+    minutes = (actions.groupBy("user_id", F.floor(F.unix_seconds("action_timestamp") / 60).alias("slot"))
+               .agg(F.min("action_timestamp").alias("first_at"), F.max("action_timestamp").alias("last_at"), in_order.alias("steps"))
+               .withColumn("steps", folded(F.col("steps"))))
+    steps = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("slot", "steps"))), lambda m: m["steps"]))
+    return (number_sessions(minutes).groupBy("user_id", "_session").agg(steps.alias("steps"))
+            .select("user_id", F.array_join(folded(F.col("steps")), " > ").alias("path")))
+
+
+def browsing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path of steps that browsing sessions take, with its sessions, users and share of all sessions."""
+    actions = first_deliveries(open_tables(spark, data_dir).actions).filter("user_id is not null and action_timestamp is not null")
+    paths = stored(session_paths(actions).groupBy("path").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users")), "browsing-paths")
+    total = paths.agg(F.sum("sessions")).first()[0]
+    return paths.withColumn("session_share", percent("sessions", F.lit(total).cast("long")))

@@ -1,13 +1,5 @@
 -- Per month, net sales, distinct orders and net sales per order.
-WITH lines AS (
-  SELECT o.order_id, o.user_id, o.product_id, o.campaign_id, o.date AS date_text, CASE WHEN regexp_full_match(o.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.date, '%Y-%m-%d') AS DATE) END AS day,
-         p.category, p.name AS product_name, f.offer_name, g.gross,
-         CASE f.offer_name WHEN '50%_off' THEN gross * 0.5 WHEN 'Buy_one_get_one_free' THEN gross * 0.5 WHEN '500_off' THEN gross - 500 WHEN '25%_discount' THEN gross * 0.75 WHEN 'Buy_two_get_one_free' THEN gross * 0.67 ELSE gross END AS net
-  FROM order_rows o JOIN products p ON o.product_id = p.id
-  JOIN offers f ON o.offer_id = f.id
-  CROSS JOIN LATERAL (SELECT CAST(o.quantity AS DECIMAL(10,0)) * p.price AS gross) g
-  WHERE o.status = 'placed'
-), cal AS (SELECT DISTINCT CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM calendar_days),
+WITH {sales_lines}, cal AS (SELECT DISTINCT CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM calendar_days),
 t AS (SELECT strftime(lines.day, '%Y-%m') AS month, CAST(ROUND(SUM(net), 2) * 100 AS HUGEINT) AS c, count(DISTINCT order_id) AS orders
       FROM lines JOIN cal ON lines.day = cal.day GROUP BY 1)
 SELECT month, CAST(c AS DOUBLE) / 100 AS net_sales, CAST(orders AS BIGINT) AS orders,

@@ -1,13 +1,5 @@
 -- Per category, the product names with the highest and the lowest net sales.
-WITH lines AS (
-  SELECT o.order_id, o.user_id, o.product_id, o.campaign_id, o.date AS date_text, CASE WHEN regexp_full_match(o.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.date, '%Y-%m-%d') AS DATE) END AS day,
-         p.category, p.name AS product_name, f.offer_name, g.gross,
-         CASE f.offer_name WHEN '50%_off' THEN gross * 0.5 WHEN 'Buy_one_get_one_free' THEN gross * 0.5 WHEN '500_off' THEN gross - 500 WHEN '25%_discount' THEN gross * 0.75 WHEN 'Buy_two_get_one_free' THEN gross * 0.67 ELSE gross END AS net
-  FROM order_rows o JOIN products p ON o.product_id = p.id
-  JOIN offers f ON o.offer_id = f.id
-  CROSS JOIN LATERAL (SELECT CAST(o.quantity AS DECIMAL(10,0)) * p.price AS gross) g
-  WHERE o.status = 'placed'
-),
+WITH {sales_lines},
 t AS (SELECT category, product_name, CAST(ROUND(SUM(net), 2) * 100 AS HUGEINT) AS c FROM lines GROUP BY 1, 2),
 hi AS (SELECT category, product_name, row_number() OVER (PARTITION BY category ORDER BY c DESC NULLS LAST, product_name ASC NULLS FIRST) AS rn FROM t),
 lo AS (SELECT category, product_name, row_number() OVER (PARTITION BY category ORDER BY c ASC NULLS FIRST, product_name ASC NULLS FIRST) AS rn FROM t)

@@ -92,6 +92,23 @@ def customer_rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_values(open_tables(spark, data_dir))
 
 
+def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that shoppers put in the cart and have not ordered since, with the time of the last such action.
+
+    An order at that very time closes the cart.  The log is reduced to one row
+    per user and product before it meets the shoppers and products.
+    """
+    t = open_tables(spark, data_dir)
+    latest = lambda kind: F.max(F.when(F.col("action_type") == F.lit(kind), F.col("action_timestamp")))
+    carts = (t.actions.filter(F.col("action_type").isin("add_to_cart", "order") & F.col("action_timestamp").isNotNull()
+                              & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+             .groupBy("user_id", "product_id").agg(latest("add_to_cart").alias("carted_at"), latest("order").alias("_ordered_at"))
+             .filter("carted_at is not null and (_ordered_at is null or _ordered_at < carted_at)"))
+    products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price")
+    return (carts.join(t.shoppers.select(F.col("id").alias("user_id")), "user_id", "left_semi").join(products, "product_id")
+            .select("user_id", "product_id", "carted_at", "product_name", "price"))
+
+
 # Segment names, from the lowest to the highest average spend.
 SEGMENT_NAMES = ("dormant", "occasional", "regular", "champion")
 

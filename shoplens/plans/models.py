@@ -1,6 +1,6 @@
-"""Predictive models with Spark ML: cancellation risk and purchase propensity.
+"""Predictive models with Spark ML: cancellation risk, purchase propensity and returning buyers.
 
-Both split examples by a stable hash-free rule on their id (id mod 5 = 0 is
+All split examples by a stable hash-free rule on their id (id mod 5 = 0 is
 held out), train a pipeline on the training part only, save the fitted
 pipeline, and score the held-out part.  Features are built with DataFrame
 aggregations, and training and scoring run on the executors.
@@ -8,15 +8,16 @@ aggregations, and training and scoring run on the executors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.ages import age_years
 from shoplens.functions.dates import utc_day
 from shoplens.functions.pricing import gross_amount
-from shoplens.operators.joins import bounded_broadcast
-from shoplens.session import job_folder
-from shoplens.sources.tables import open_tables
+from shoplens.session import job_folder, stored
+from shoplens.sources.tables import ShopTables, open_tables
 
 HOLDOUT_MOD = 5
 
@@ -34,7 +35,7 @@ def cancellation_examples(t) -> DataFrame:
     """Placed and cancelled order rows with features from the row, its product and offer."""
     rows = t.orders.filter(F.col("status").isin("placed", "cancelled"))
     products = t.products.select(F.col("id").alias("product_id"), "category", "price")
-    offers = bounded_broadcast(t.offers.select(F.col("id").alias("offer_id"), "offer_name"))
+    offers = t.offers.select(F.col("id").alias("offer_id"), "offer_name")
     ex = rows.join(products, "product_id", "left").join(offers, "offer_id", "left")
     gross = gross_amount(F.col("quantity"), F.col("price")).cast("double")
     return ex.select(
@@ -141,6 +142,61 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_purchase_propensity_model(spark, data_dir, job_folder(spark, "purchase_propensity_model"))
 
 
+# Last day that a return prediction may look at, and the last day of the quarter it is about.
+RETURN_CUTOFF, RETURN_END = dt.date(2024, 6, 30), dt.date(2024, 9, 30)
+
+
+def return_examples(t: ShopTables, cutoff: dt.date = RETURN_CUTOFF, end: dt.date = RETURN_END) -> DataFrame:
+    """One row per buyer up to ``cutoff``: label (has a placed row after it, up to ``end``) and features known by then.
+
+    Features come from order rows dated, actions received and accounts opened
+    by the end of ``cutoff`` (UTC).
+    """
+    until, placed = F.lit(cutoff), F.col("status") == F.lit("placed")
+    past = F.col("date") <= until
+    recent = lambda column, days: F.datediff(until, column) < days
+    orders = (t.orders.filter(F.col("user_id").isNotNull() & (F.col("date") <= F.lit(end)))
+              .groupBy("user_id").agg(
+                  F.count_if(placed & past).alias("_bought"), F.max((placed & ~past).cast("double")).alias("label"),
+                  F.datediff(until, F.max(F.when(placed & past, F.col("date")))).cast("double").alias("days_since"),
+                  F.datediff(until, F.min(F.when(placed & past, F.col("date")))).cast("double").alias("days_known"),
+                  F.count_distinct(F.when(placed & past, F.col("order_id"))).cast("double").alias("n_orders"),
+                  F.count_if(past & ~placed).cast("double").alias("n_lost_rows"),
+                  *[F.count_distinct(F.when(placed & past & recent("date", days), F.col("order_id"))).cast("double")
+                    .alias(f"n_orders_{days}") for days in (90, 365)])
+              .filter("_bought > 0"))
+    day = utc_day("received_at")
+    actions = (t.actions.filter(F.col("user_id").isNotNull() & (day <= until)).groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("double").alias("n_actions"), F.count_if(recent(day, 90)).cast("double").alias("n_actions_90"),
+        F.count_if((F.col("action_type") == F.lit("add_to_cart")) & recent(day, 90)).cast("double").alias("n_carts_90"),
+        F.datediff(until, F.max(day)).cast("double").alias("days_since_action")))
+    shoppers = t.shoppers.filter(utc_day("signup_ts") <= until).select(
+        F.col("id").alias("user_id"), age_years("date_of_birth", cutoff).cast("double").alias("age"),
+        F.datediff(until, utc_day("signup_ts")).cast("double").alias("days_signed_up"))
+    joined = orders.join(actions, "user_id", "left").join(shoppers, "user_id", "left")
+    features = [c for c in joined.columns if c not in ("user_id", "label", "_bought")]
+    return joined.select("user_id", "label", *[F.coalesce(c, F.lit(-1.0)).alias(c) for c in features])
+
+
+def write_buyer_return_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Train on training buyers, save the model under ``output_dir``, score the held-out buyers."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    examples = stored(return_examples(open_tables(spark, data_dir)), "return-examples")
+    stages = [VectorAssembler(inputCols=examples.columns[2:], outputCol="features"),
+              GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, seed=5)]
+    model = Pipeline(stages=stages).fit(examples.filter(~_is_holdout("user_id")))
+    model.write().save(f"{output_dir.rstrip('/')}/model")
+    return model.transform(examples.filter(_is_holdout("user_id"))).select("user_id", _probability().alias("return_probability"))
+
+
+def buyer_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that held-out buyers order again in the quarter after the cutoff."""
+    return write_buyer_return_model(spark, data_dir, job_folder(spark, "buyer_return_model"))
+
+
 def roc_auc(scored: DataFrame, score: str, label: str) -> float:
     """Area under the ROC curve with ties counted half (rank-sum form, computed in Spark)."""
     from pyspark.sql import Window

@@ -16,7 +16,6 @@ from shoplens.functions.ages import AS_OF_DATE, age_band, age_years
 from shoplens.functions.dates import month_text
 from shoplens.functions.numbers import percent, to_double
 from shoplens.operators.gaps import daily_counts_with_previous_day, row_gaps
-from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.retention import active_months, monthly_retention as retention_table
 from shoplens.operators.sales import placed_rows
 from shoplens.operators.series import period_change
@@ -184,7 +183,7 @@ def cancellation_rate_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     per_offer = t.orders.groupBy("offer_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_cancelled"))
-    offers = bounded_broadcast(t.offers.select(F.col("id").alias("offer_id"), "offer_name"))
+    offers = t.offers.select(F.col("id").alias("offer_id"), "offer_name")
     m = (per_offer.join(offers, "offer_id", "left")
          .groupBy("offer_name").agg(F.sum("_rows").alias("order_rows"),
                                     F.sum("_cancelled").alias("cancelled_rows")))
@@ -206,7 +205,7 @@ def cancellation_by_category_and_offer(spark: SparkSession, data_dir: str) -> Da
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_cancelled"))
     products = t.products.select(F.col("id").alias("product_id"), "category")
-    offers = bounded_broadcast(t.offers.select(F.col("id").alias("offer_id"), "offer_name"))
+    offers = t.offers.select(F.col("id").alias("offer_id"), "offer_name")
     m = (per_pair.join(products, "product_id")
          .join(offers, "offer_id", "left")
          .groupBy("category", "offer_name").agg(F.sum("_rows").alias("order_rows"),

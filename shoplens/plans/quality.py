@@ -7,11 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import utc_day
+from shoplens.functions.numbers import percent
 from shoplens.plans.cleaning import TEXT_COLUMNS, InvalidDatesError, parsed
 from shoplens.session import job_folder
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.sinks import read_back, write_parquet
-from shoplens.sources.tables import read_raw
+from shoplens.sources.tables import open_tables, read_raw
 
 
 def date_validation_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -55,27 +57,65 @@ REFERENCES = (
 )
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per foreign key, non-NULL rows, rows whose id is not in the dimension, and distinct such ids.
+def referenced_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per foreign key (table_name, column_name, referenced_table), each distinct non-NULL id, its rows, and if it is known.
 
-    Fact values are counted per distinct value first (combined map-side), so
-    the join with the dimension sees one row per value, hot ids included.
+    Every table is read once.  Ids are counted before the join (combined
+    map-side), so it sees one row per id, hot ids included.
     """
-    parts = []
-    for fact, col, dim in REFERENCES:
-        values = (read_raw(spark, data_dir, fact).filter(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-        ids = read_raw(spark, data_dir, dim).select(F.col("id").alias("_v")).distinct() \
-            .withColumn("_known", F.lit(True))
-        j = values.join(ids, "_v", "left")
-        orphan = F.col("_known").isNull()
-        parts.append(j.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("non_null_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_values"),
-        ).select(F.lit(fact).alias("table_name"), F.lit(col).alias("column_name"),
-                 F.lit(dim).alias("referenced_table"), "non_null_rows", "orphan_rows", "orphan_values"))
-    return reduce(DataFrame.unionByName, parts)
+    counts = []
+    for fact in dict.fromkeys(fact for fact, _, _ in REFERENCES):
+        ids = F.array(*[F.struct(F.lit(col).alias("column_name"), F.lit(dim).alias("referenced_table"), F.col(col).alias("id"))
+                        for name, col, dim in REFERENCES if name == fact])
+        counts.append(tables[fact].select(F.lit(fact).alias("table_name"), F.inline(ids)).filter("id is not null")
+                      .groupBy("table_name", "column_name", "referenced_table", "id").agg(F.count(F.lit(1)).alias("n")))
+    known = [tables[dim].select(F.lit(dim).alias("referenced_table"), "id") for dim in dict.fromkeys(d for _, _, d in REFERENCES)]
+    known = reduce(DataFrame.unionByName, known).distinct().withColumn("known", F.lit(True))
+    return reduce(DataFrame.unionByName, counts).join(known, ["referenced_table", "id"], "left") \
+        .withColumn("known", F.col("known").isNotNull())
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per foreign key, non-NULL rows, rows whose id is not in the dimension, and distinct such ids."""
+    keys = ["table_name", "column_name", "referenced_table"]
+    found = referenced_values({name: read_raw(spark, data_dir, name) for name in RAW_SCHEMAS}).groupBy(*keys).agg(
+        F.sum("n").alias("non_null_rows"), F.sum(F.when(~F.col("known"), F.col("n"))).alias("orphan_rows"),
+        F.count_if(~F.col("known")).alias("orphan_values"))
+    # A column without any id has a row too.
+    return (spark.createDataFrame(REFERENCES, "table_name string, column_name string, referenced_table string")
+            .join(found, keys, "left").na.fill(0))
+
+
+def order_log_sides(actions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each (user_id, product_id, day) with an order: in_log if the site logged it, in_orders if it was booked."""
+    logged = actions.filter(F.col("action_type") == F.lit("order")).select(
+        "user_id", "product_id", utc_day("action_timestamp").alias("day"), F.lit(True).alias("in_log"), F.lit(False).alias("in_orders"))
+    booked = orders.select("user_id", "product_id", F.col("date").alias("day"),
+                           F.lit(False).alias("in_log"), F.lit(True).alias("in_orders"))
+    key = ["user_id", "product_id", "day"]
+    return logged.unionByName(booked).dropna(subset=key).groupBy(*key).agg(
+        F.bool_or("in_log").alias("in_log"), F.bool_or("in_orders").alias("in_orders"))
+
+
+def write_order_log_reconciliation(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write all combinations of user, product and day to folders by ``found_in``, and count them per day.
+
+    ``{output_dir}/found_in=log`` and ``found_in=orders`` hold those that the
+    other side lacks, ``found_in=both`` the matched ones.
+    """
+    t = open_tables(spark, data_dir)
+    found_in = F.when(F.col("in_log") & F.col("in_orders"), "both").when(F.col("in_log"), "log").otherwise("orders")
+    sides = order_log_sides(t.actions, t.orders).select("user_id", "product_id", "day", found_in.alias("found_in"))
+    write_parquet(sides, output_dir, partition_by=["found_in"])
+    count = lambda side: F.count_if(F.col("found_in") == side)
+    per_day = read_back(spark, output_dir).groupBy("day").agg(
+        count("both").alias("matched"), count("log").alias("only_in_log"), count("orders").alias("only_in_orders"))
+    return per_day.withColumn("log_match_rate", percent("matched", F.col("matched") + F.col("only_in_log")))
+
+
+def order_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the site's order actions matched with booked order rows, and what only one side has."""
+    return write_order_log_reconciliation(spark, data_dir, job_folder(spark, "order_log_reconciliation"))
 
 
 ORDER_COLUMNS = [f.name for f in RAW_SCHEMAS["order_rows"].fields]

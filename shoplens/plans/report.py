@@ -28,7 +28,8 @@ ANALYSES: dict[str, Callable[[SparkSession, object], DataFrame]] = {job.__name__
     sales.sales_by_category, sales.sales_by_offer, sales.monthly_category_sales, sales.top_products_by_category,
     sales.best_worst_product_by_category, sales.monthly_sales_change, sales.top_n_products_by_category,
     sales.sales_rollup_category_month, sales.offer_category_pivot, sales.top_customers, sales.daily_sales_filled,
-    sales.rolling_28_day_sales, sales.campaign_window_sales, sales.category_share_within_month, sales.yearly_sales_change,
+    sales.rolling_28_day_sales, sales.campaign_window_sales, sales.campaign_uplift_by_category,
+    sales.category_share_within_month, sales.yearly_sales_change,
     sales.average_order_value_by_month,
     orders.order_frequency, orders.order_gaps, orders.monthly_status_rates, orders.monthly_status_rates_plain,
     orders.monthly_category_cancellation, orders.monthly_cancellation_change, orders.monthly_retention,

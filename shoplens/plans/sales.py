@@ -25,7 +25,6 @@ from shoplens.functions.campaigns import campaign_label
 from shoplens.functions.dates import month_text
 from shoplens.functions.numbers import CENTS, change_percent, money_per, to_double
 from shoplens.functions.pricing import EXACT_THIRDS_PRICING, STANDARD_PRICING, OfferPricing
-from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.ranking import group_extremes, top_n_per_group
 from shoplens.operators.sales import net_total, net_total_or_zero, placed_rows, sales_groups
 from shoplens.operators.series import period_change, share_of_total
@@ -34,8 +33,8 @@ from shoplens.sources.tables import ShopTables, open_tables
 
 
 def calendar_dates(t: ShopTables) -> DataFrame:
-    """Valid calendar days, one row each, broadcast after a size check."""
-    return bounded_broadcast(t.calendar.filter(F.col("date").isNotNull()).select("date").distinct())
+    """Valid calendar days, one row each."""
+    return t.calendar.filter(F.col("date").isNotNull()).select("date").distinct()
 
 
 def on_calendar_days(orders: DataFrame, t: ShopTables) -> DataFrame:
@@ -285,7 +284,7 @@ def campaign_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                    "start_date", "end_date")
     orders = t.orders.filter(F.col("campaign_id").isNotNull())
     groups = _groups(t, orders, keys=["campaign_id", "date", "user_id"])
-    windows = bounded_broadcast(campaigns.select("campaign_id", "start_date", "end_date"))
+    windows = campaigns.select("campaign_id", "start_date", "end_date")
     d = F.col("date")
     inside = (d.isNotNull() & (F.col("start_date").isNull() | (d >= F.col("start_date")))
               & (F.col("end_date").isNull() | (d <= F.col("end_date"))))
@@ -303,6 +302,28 @@ def campaign_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("buyers"), F.lit(0)).cast("bigint").alias("buyers"))
 
 
+def campaign_uplift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and category, the shop's net sales during the campaign and in the equally long time before.
+
+    All sales count, with or without a campaign of their own.  They are summed
+    per day and category first; each campaign lists its days, so that the join
+    is one on equal days.
+    """
+    t = open_tables(spark, data_dir)
+    start, end = F.col("start_date"), F.col("end_date")
+    length = F.datediff(end, start) + 1
+    days = (t.campaigns.filter(start <= end)
+            .select(F.col("id").alias("campaign_id"), start, F.explode(F.sequence(F.date_sub(start, length), end)).alias("date"))
+            .select("campaign_id", "date", (F.col("date") >= start).alias("_during")))
+    daily = (_groups(t, t.orders.filter(F.col("date").isNotNull()), keys=["date"], product_cols=["category"])
+             .groupBy("date", "category").agg(F.sum("net_scaled").alias("net_scaled")))
+    sums = daily.join(days, "date").groupBy("campaign_id", "category").agg(
+        net_total_or_zero(value=F.when(F.col("_during"), F.col("net_scaled"))).alias("_window"),
+        net_total_or_zero(value=F.when(~F.col("_during"), F.col("net_scaled"))).alias("_before"))
+    return sums.select("campaign_id", "category", _money("_window").alias("window_sales"), _money("_before").alias("before_sales"),
+                       F.when(F.col("_before") > 0, change_percent("_window", "_before")).alias("uplift_percentage"))
+
+
 def category_share_within_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and category, net sales and the category's percent of the month."""
     t = open_tables(spark, data_dir)
@@ -340,7 +361,7 @@ def priced_lines(t: ShopTables, pricing: OfferPricing = STANDARD_PRICING) -> Dat
     """Every placed order line with a catalog product, priced; offers may be missing."""
     products = t.products.select(F.col("id").alias("product_id"), "category",
                                  F.col("name").alias("product_name"), "price")
-    offers = bounded_broadcast(t.offers.select(F.col("id").alias("offer_id"), "offer_name"))
+    offers = t.offers.select(F.col("id").alias("offer_id"), "offer_name")
     lines = placed_rows(t.orders).join(products, "product_id").join(offers, "offer_id", "left")
     q, p = F.col("quantity"), F.col("price")
     from shoplens.functions.pricing import gross_amount

@@ -1,13 +1,5 @@
 -- Net sales of shoppers per age band (everything outside 18-60 is 60+) and the share.
-WITH lines AS (
-  SELECT o.order_id, o.user_id, o.product_id, o.campaign_id, o.date AS date_text, CASE WHEN regexp_full_match(o.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.date, '%Y-%m-%d') AS DATE) END AS day,
-         p.category, p.name AS product_name, f.offer_name, g.gross,
-         CASE f.offer_name WHEN '50%_off' THEN gross * 0.5 WHEN 'Buy_one_get_one_free' THEN gross * 0.5 WHEN '500_off' THEN gross - 500 WHEN '25%_discount' THEN gross * 0.75 WHEN 'Buy_two_get_one_free' THEN gross * 0.67 ELSE gross END AS net
-  FROM order_rows o JOIN products p ON o.product_id = p.id
-  JOIN offers f ON o.offer_id = f.id
-  CROSS JOIN LATERAL (SELECT CAST(o.quantity AS DECIMAL(10,0)) * p.price AS gross) g
-  WHERE o.status = 'placed'
-),
+WITH {sales_lines},
 b AS (SELECT s.id, CASE WHEN CASE WHEN CASE WHEN regexp_full_match(s.date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(s.date_of_birth, '%Y-%m-%d') AS DATE) END IS NOT NULL THEN (20240630 - CAST(replace(s.date_of_birth, '-', '') AS INTEGER)) // 10000 END BETWEEN 18 AND 30 THEN '18-30' WHEN CASE WHEN CASE WHEN regexp_full_match(s.date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(s.date_of_birth, '%Y-%m-%d') AS DATE) END IS NOT NULL THEN (20240630 - CAST(replace(s.date_of_birth, '-', '') AS INTEGER)) // 10000 END BETWEEN 31 AND 40 THEN '31-40' WHEN CASE WHEN CASE WHEN regexp_full_match(s.date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(s.date_of_birth, '%Y-%m-%d') AS DATE) END IS NOT NULL THEN (20240630 - CAST(replace(s.date_of_birth, '-', '') AS INTEGER)) // 10000 END BETWEEN 41 AND 50 THEN '41-50' WHEN CASE WHEN CASE WHEN regexp_full_match(s.date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(s.date_of_birth, '%Y-%m-%d') AS DATE) END IS NOT NULL THEN (20240630 - CAST(replace(s.date_of_birth, '-', '') AS INTEGER)) // 10000 END BETWEEN 51 AND 60 THEN '51-60' WHEN CASE WHEN CASE WHEN regexp_full_match(s.date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(s.date_of_birth, '%Y-%m-%d') AS DATE) END IS NOT NULL THEN (20240630 - CAST(replace(s.date_of_birth, '-', '') AS INTEGER)) // 10000 END > 60 THEN '60+' ELSE '60+' END AS age_group FROM shoppers s),
 t AS (SELECT b.age_group, CAST(ROUND(SUM(net), 2) * 100 AS HUGEINT) AS c FROM lines JOIN b ON lines.user_id = b.id GROUP BY 1),
 x AS (SELECT *, SUM(c) OVER () AS total FROM t)

@@ -1,13 +1,5 @@
 -- The hundred users with the highest net sales of placed orders.
-WITH lines AS (
-  SELECT o.order_id, o.user_id, o.product_id, o.campaign_id, o.date AS date_text, CASE WHEN regexp_full_match(o.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.date, '%Y-%m-%d') AS DATE) END AS day,
-         p.category, p.name AS product_name, f.offer_name, g.gross,
-         CASE f.offer_name WHEN '50%_off' THEN gross * 0.5 WHEN 'Buy_one_get_one_free' THEN gross * 0.5 WHEN '500_off' THEN gross - 500 WHEN '25%_discount' THEN gross * 0.75 WHEN 'Buy_two_get_one_free' THEN gross * 0.67 ELSE gross END AS net
-  FROM order_rows o JOIN products p ON o.product_id = p.id
-  JOIN offers f ON o.offer_id = f.id
-  CROSS JOIN LATERAL (SELECT CAST(o.quantity AS DECIMAL(10,0)) * p.price AS gross) g
-  WHERE o.status = 'placed'
-),
+WITH {sales_lines},
 t AS (SELECT user_id, CAST(ROUND(SUM(net), 2) * 100 AS HUGEINT) AS c, count(DISTINCT order_id) AS orders FROM lines WHERE user_id IS NOT NULL GROUP BY 1),
 r AS (SELECT *, row_number() OVER (ORDER BY c DESC, user_id) AS rk FROM t WHERE c IS NOT NULL)
 SELECT CAST(rk AS INTEGER) AS sales_rank, user_id, CAST(c AS DOUBLE) / 100 AS total_sales, CAST(orders AS BIGINT) AS orders FROM r WHERE rk <= 100

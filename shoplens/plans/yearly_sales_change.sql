@@ -1,13 +1,5 @@
 -- Net sales per year, the previous year's sales and the percent change.
-WITH lines AS (
-  SELECT o.order_id, o.user_id, o.product_id, o.campaign_id, o.date AS date_text, CASE WHEN regexp_full_match(o.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.date, '%Y-%m-%d') AS DATE) END AS day,
-         p.category, p.name AS product_name, f.offer_name, g.gross,
-         CASE f.offer_name WHEN '50%_off' THEN gross * 0.5 WHEN 'Buy_one_get_one_free' THEN gross * 0.5 WHEN '500_off' THEN gross - 500 WHEN '25%_discount' THEN gross * 0.75 WHEN 'Buy_two_get_one_free' THEN gross * 0.67 ELSE gross END AS net
-  FROM order_rows o JOIN products p ON o.product_id = p.id
-  JOIN offers f ON o.offer_id = f.id
-  CROSS JOIN LATERAL (SELECT CAST(o.quantity AS DECIMAL(10,0)) * p.price AS gross) g
-  WHERE o.status = 'placed'
-),
+WITH {sales_lines},
 t AS (SELECT CAST(year(day) AS INTEGER) AS year, CAST(ROUND(SUM(net), 2) * 100 AS HUGEINT) AS c FROM lines WHERE day IS NOT NULL GROUP BY 1)
 SELECT t.year, CAST(t.c AS DOUBLE) / 100 AS total_sales, CAST(p.c AS DOUBLE) / 100 AS prev_year_sales,
        CASE WHEN p.c IS NULL OR p.c = 0 THEN NULL ELSE CASE WHEN p.c = 0 THEN NULL ELSE CAST(sign(t.c - p.c) * sign(p.c) * ((abs(t.c - p.c) * 20000 + abs(p.c)) // (2 * abs(p.c))) AS DOUBLE) / 100 END END AS change_percentage

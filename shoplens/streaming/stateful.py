@@ -8,17 +8,17 @@ goes on where the last run stopped, and no arrival order loses a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_event_time
 from shoplens.operators.funnel import SHOPPING_STEPS, cumulative_reach, funnel_table, step_flag_name, step_flags
+from shoplens.operators.sessions import SESSION_GAP_SECONDS, number_sessions
 from shoplens.session import job_folder
 from shoplens.streaming.common import append_versions, latest_versions, run_available, table_stream
 
 STEP_TYPES = [t for t, _ in SHOPPING_STEPS]
 STEP_LABELS = [label for _, label in SHOPPING_STEPS]
-SESSION_GAP_SECONDS = 30 * 60
 
 
 def start_funnel(spark: SparkSession, source_dir: str, target_dir: str,
@@ -54,16 +54,8 @@ def streaming_funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_of(slots: DataFrame) -> DataFrame:
-    """Browsing sessions from half-hour slots (user_id, slot, first_at, last_at, actions, reached_order).
-
-    Two actions in one slot are never more than 30 minutes apart, so only the
-    gaps between a user's slots can end a session.
-    """
-    by_user = Window.partitionBy("user_id").orderBy("slot")
-    gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_user))
-    starts = F.when(gap <= SESSION_GAP_SECONDS * 1_000_000, 0).otherwise(1)
-    numbered = slots.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(by_user))
-    return numbered.groupBy("user_id", "_session").agg(
+    """Browsing sessions from half-hour slots (user_id, slot, first_at, last_at, actions, reached_order)."""
+    return number_sessions(slots).groupBy("user_id", "_session").agg(
         F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
         F.sum("actions").alias("actions"), F.bool_or("reached_order").alias("reached_order")).drop("_session")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.components import connected_components, linked_memberships
-from shoplens.plans import activity, affinity, models, sales
+from shoplens.plans import activity, affinity, customers, models, sales, warehouse
 from shoplens.sources.tables import ShopTables
 
 
@@ -127,3 +127,27 @@ def test_propensity_model_beats_bar_on_holdout(spark, sf01, tmp_path):
     scored = model.transform(holdout).select("label", models._probability().alias("p"))
     assert holdout.count() >= 2_000
     assert models.roc_auc(scored, "p", "label") >= 0.85
+
+
+def test_return_model_beats_chance_and_knows_nothing_later(spark, data_root):
+    t = ShopTables(spark, f"{data_root}/sf0.1")
+    labels = models.return_examples(t).select("user_id", "label")
+    scored = models.buyer_return_model(spark, f"{data_root}/sf0.1").join(labels, "user_id").cache()
+    assert scored.filter("user_id % 5 <> 0 or return_probability not between 0 and 1").count() == 0
+    assert scored.count() == labels.filter("user_id % 5 = 0").count()
+    assert models.roc_auc(scored, "return_probability", "label") >= 0.58
+
+
+def test_segments_rank_by_spend_and_cover_all_buyers(spark, sf001):
+    found = customers.customer_segments(spark, sf001).cache()
+    assert found.count() == customers.customer_rfm_values(spark, sf001).count()
+    spend = {r.segment: r.m for r in found.groupBy("segment").agg(F.avg("monetary").alias("m")).collect()}
+    assert list(sorted(spend, key=spend.get)) == list(customers.SEGMENT_NAMES)
+
+
+def test_a_second_load_replaces_the_first(spark, sf001, tmp_path):
+    first, second = [sorted(map(tuple, warehouse.load_warehouse(spark, sf001, str(tmp_path)).collect())) for _ in range(2)]
+    assert first == second
+    loaded = warehouse.open_warehouse(spark, str(tmp_path))
+    assert {name: loaded.clean(name).count() for name, *_ in first} == {name: rows for name, _, rows, *_ in first}
+    assert sales.sales_by_offer(spark, loaded).count() == sales.sales_by_offer(spark, sf001).count()
