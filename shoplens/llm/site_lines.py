@@ -19,6 +19,7 @@ from shoplens.session import stored
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
+SITE_SHARE = 0.015  # see boilerplate_lines
 
 
 def let(value: Column, body) -> Column:
@@ -36,10 +37,15 @@ def _lines(text: str = "text") -> Column:
     return F.split(F.col(text), "\n", -1)
 
 
-def boilerplate_lines(docs: DataFrame, ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, ratio: float = SITE_SHARE, min_pages: int = 5) -> DataFrame:
     """(host, boilerplate): the keys of lines on more than ``ratio`` of a host's pages, and on ``min_pages`` at least.
 
     ``docs`` has source and text; ``host`` is a hash of source, so that NULL is a host too.
+
+    Few notices are on every page: most belong to one section or one template,
+    so to a few percent of a large site.  Short ordinary lines ("Yes.") recur
+    by chance, on up to about one percent.  The default of 1.5 percent lies between.
+    On small hosts ``min_pages`` decides.
     """
     pages = docs.filter("text is not null").select(F.xxhash64("source").alias("host"), F.xxhash64("text").alias("page"), "text")
     totals = pages.groupBy("host").agg(F.count_distinct("page").alias("total"))
@@ -57,7 +63,7 @@ def with_boilerplate(docs: DataFrame, ratio: float, min_pages: int) -> DataFrame
     return docs.withColumn("_host", F.xxhash64("source")).join(found, "_host", "left").drop("_host")
 
 
-def drop_site_lines(docs: DataFrame, ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_site_lines(docs: DataFrame, ratio: float = SITE_SHARE, min_pages: int = 5) -> DataFrame:
     """``docs`` without the boilerplate lines of their host, and the column lines_removed.
 
     ``docs`` has text and source; other columns stay, an older lines_removed is
@@ -102,7 +108,7 @@ def _words_in_repeats(words: Column) -> Column:
         let(F.sort_array(F.transform(hashes, lambda h, at: F.struct(h.alias("h"), at.alias("at")))), repeated)).otherwise(0))
 
 
-def judge_documents(docs: DataFrame, ratio: float = 0.1, min_pages: int = 5, min_words: int = 20,
+def judge_documents(docs: DataFrame, ratio: float = SITE_SHARE, min_pages: int = 5, min_words: int = 20,
                     max_repeated: int = 30, min_left: int = 50) -> DataFrame:
     """Line and word rules for every document of ``docs`` (doc_id, text, source).
 

@@ -62,6 +62,15 @@ def test_lines_on_many_pages_of_one_host_go(spark):
     assert site_lines.drop_site_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_a_section_go_and_short_ordinary_lines_stay(spark):
+    # Made-up pages of one large site: a notice on 3 % of them, and short answers that recur by chance on 1 %.
+    rows = [(i, f"page {i} has its own words" + ("\nPart of the travel section" if i % 100 < 3 else "")
+             + ("\nYes." if i % 100 == 1 else "\nNo." if i % 100 == 50 else ""), "large") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in site_lines.drop_site_lines(docs).collect()}
+    assert got == {i: (t.replace("\nPart of the travel section", ""), int(i % 100 < 3)) for i, t, _ in rows}
+
+
 def test_depleted_documents_are_rejected(spark):
     # Made-up pages of which one site repeats a long line everywhere.
     shared = " ".join(f"s{i}" for i in range(30))
@@ -69,3 +78,12 @@ def test_depleted_documents_are_rejected(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: (r.words_left, r.base_failed, r.kept) for r in site_lines.judge_documents(docs).collect()}
     assert got[1] == (5, False, False) and got[2] == (60, False, True)
+
+
+def test_documents_depleted_by_lines_of_a_section_are_rejected(spark):
+    # Made-up pages of one large site, of which 3 % repeat a long line.
+    shared, own = (" ".join(f"{c}{i}" for i in range(30)) for c in "so")
+    rows = [(i, f"{own} {i}" if i % 100 > 2 else f"{shared}\npage {i}", "large") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.words_left, r.kept) for r in site_lines.judge_documents(docs).collect()}
+    assert got == {i: (31, True) if i % 100 > 2 else (2, False) for i in range(1000)}
