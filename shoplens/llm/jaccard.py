@@ -240,16 +240,11 @@ def _blocks(members: DataFrame) -> DataFrame:
             .drop("own", "other", "blocks"))
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, component_id): the group of near copies of each document.
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, set_group, smallest): the group of near copies of each document.
 
-    ``docs`` has doc_id (long) and text; other columns are ignored.  A
-    document's set is its distinct ``width``-word shingles, A-Z lower-cased, or
-    all of its words as one shingle if it has fewer.  Two documents link when
-    100 * |x & y| >= percent * |x | y|; a group is what links connect, and
-    ``component_id`` its smallest doc_id.  NULL and blank texts have no set and
-    stand alone.  Repeated rows stay and share a group; a NULL doc_id never
-    names a group unless nothing else is in it.
+    ``set_group`` tells groups apart whatever their documents' ids are, and is
+    NULL for texts without words; ``smallest`` is the group's smallest doc_id.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketch = stored(rows.mapInArrow(
@@ -283,11 +278,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     named = sets.select("set_id", "smallest").join(groups, "set_id", "left") \
         .withColumn("component_id", F.coalesce("component_id", "set_id"))
     names = named.groupBy("component_id").agg(F.min("smallest").alias("name"))
-    by_set = named.join(names, "component_id").select("set_id", "name")
-    return (sketch.select("doc_id", "text_hash", "n_shingles", "set_id").join(by_set, "set_id", "left")
-            .select("doc_id", "text_hash", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("name", "doc_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+    by_set = (named.join(names, "component_id")
+              .select("set_id", F.col("component_id").alias("set_group"), F.col("name").alias("smallest")))
+    return (sketch.select("doc_id", "text_hash", "n_shingles", F.expr("if(n_shingles > 0, set_id, null)").alias("set_id"))
+            .join(by_set, "set_id", "left").drop("set_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, component_id): the group of near copies of each document.
+
+    ``docs`` has doc_id (long) and text; other columns are ignored.  A
+    document's set is its distinct ``width``-word shingles, A-Z lower-cased, or
+    all of its words as one shingle if it has fewer.  Two documents link when
+    100 * |x & y| >= percent * |x | y|; a group is what links connect, and
+    ``component_id`` its smallest doc_id.  NULL and blank texts have no set and
+    stand alone.  Repeated rows stay and share a group; a NULL doc_id never
+    names a group unless nothing else is in it.
+    """
+    return _grouped(docs, width, percent).select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,13 +308,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies: that with the smallest doc_id.
 
-    All columns of ``docs`` stay as they are.  Rows repeated with the same id
-    and text count as copies, so one of them stays.
+    All columns of ``docs`` stay as they are.  Groups are told apart by their
+    texts, so documents without an id, or with an id that others have too, are
+    only dropped for a near copy.  Texts without words have none.  Rows repeated
+    with the same id and text count as copies, so one of them stays.
     """
-    groups = near_duplicate_groups(docs, width, percent)
-    kept = (groups.groupBy("component_id")
-            .agg(F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("text_hash"))).alias("text_hash"))
-            .select(F.xxhash64("component_id", "text_hash").alias("_row")))
-    blank = groups.filter("n_shingles = 0").select(F.xxhash64("doc_id", "text_hash").alias("_row"))
+    row = F.xxhash64("doc_id", "text_hash")
+    kept = (_grouped(docs, width, percent)
+            .groupBy(F.col("set_group").isNull(), F.coalesce("set_group", row))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+            .select(F.xxhash64("first.doc_id", "first.text_hash").alias("_row")))
     rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
-    return rows.join(kept.union(blank), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -89,3 +89,13 @@ def test_one_document_of_each_group_stays(spark):
     text = "the same words again and again in one line of text"
     docs = spark.createDataFrame([(4, text), (9, text), (2, "another text"), (1, None)], "doc_id long, text string")
     assert sorted(r.doc_id for r in jaccard.keep_one_of_each_group(docs).collect()) == [1, 2, 4]
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(20)) for c in "abc")
+    rows = [(None, first), (None, second), (None, second.upper()), (None, third), (7, third), (None, " "), (None, None),
+            (5, "one text"), (5, "quite another"), (5, "quite another"), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text if r.text is None else r.text.lower()) for r in jaccard.keep_one_of_each_group(docs).collect()]
+    want = [(None, first), (None, second), (7, third), (None, " "), (None, None), (5, "one text"), (5, "quite another"), (5, "")]
+    assert sorted(got, key=str) == sorted(want, key=str)
