@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings that pass for random.
 
 Known forms are found by pattern.  Beyond them, each long string whose
-characters fit an encoding (hex, base32 or base64) goes through a battery of
+characters fit an encoding (hex, base32, base36 or base64) goes through a battery of
 randomness tests: chi-squared for an even use of the alphabet, runs above and
 below its middle, and serial correlation.  A string is reported unless the
 battery rejects that it is random.  As many strings are tested, rejections
@@ -32,6 +32,9 @@ ENCODINGS = [
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$",
      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]

@@ -53,3 +53,15 @@ def test_made_up_secrets(spark):
     assert clean[2].text == "🙂 [SECRET] é" and clean[0].text is None and clean[1].text == "" and clean[2].secrets == "x"
     assert clean[7].text == "[SECRET]"
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_random_strings_of_one_case(spark):
+    rnd = random.Random(6)
+    low32, low36 = "abcdefghijklmnopqrstuvwxyz234567", "abcdefghijklmnopqrstuvwxyz0123456789"
+    made = ["".join(rnd.choices(letters, k=40)) for letters in (low32, low36, low36.upper()) for _ in range(100)]
+    ordinary = ["xy1" * 14, "zz9" * 14, "x" * 36 + "1", "averylongwordwithoutanydigitsinit"] * 20
+    docs = spark.createDataFrame([(i, f"key {s}") for i, s in enumerate(made + ordinary)], "doc_id long, text string")
+    masked = {r.doc_id for r in secrets.redact(docs).collect() if r.text == "key [SECRET]"}
+    for start in (0, 100, 200):
+        assert len(masked & set(range(start, start + 100))) >= 90
+    assert not masked & set(range(300, 300 + len(ordinary)))
