@@ -163,31 +163,42 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
 
+def _shared_by_pair(ngram: np.ndarray, held_by: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (smaller * count + larger) of sets that share n-grams of one fragment, and how many."""
+    pairs = [np.empty(0, np.int64)]
+    for lag in range(1, RARE):
+        same = ngram[lag:] == ngram[:-lag]
+        if not same.any():
+            break
+        a, b = held_by[:-lag][same], held_by[lag:][same]
+        pairs.append(np.minimum(a, b) * count + np.maximum(a, b))
+    return np.unique(np.concatenate(pairs), return_counts=True)
+
+
 def _overlaps(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     """|x & y| of all pairs of ``count`` sets: partial counts by fragment of the n-gram order, summed per pair."""
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
     start = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
     holders = np.diff(np.append(start, len(shingles)))
+
+    def fragments(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(n-gram, set) of the chosen n-grams, fragment by fragment; n-grams are numbered within theirs."""
+        chosen = np.flatnonzero(chosen)
+        for at in range(0, len(chosen), FRAGMENT_WIDTH):
+            part = chosen[at:at + FRAGMENT_WIDTH]
+            times = holders[part]
+            inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            yield np.repeat(np.arange(len(part)), times), owner[np.repeat(start[part], times) + inner]
+
     total = np.zeros((count, count), np.float32)
-    flat = total.reshape(-1)
-    rare = np.repeat(holders <= RARE, holders) & np.repeat(holders > 1, holders)
-    s, o = shingles[rare], owner[rare]
-    for lag in range(1, RARE):
-        same = s[lag:] == s[:-lag]
-        if not same.any():
-            break
-        a, b = o[:-lag][same], o[lag:][same]
-        pair, times = np.unique(np.minimum(a, b) * count + np.maximum(a, b), return_counts=True)
-        flat[pair] += times
+    for ngram, held_by in fragments((holders > 1) & (holders <= RARE)):
+        pair, times = _shared_by_pair(ngram, held_by, count)
+        total.reshape(-1)[pair] += times
     total += total.T
-    common = np.flatnonzero(holders > RARE)
-    for at in range(0, len(common), FRAGMENT_WIDTH):
-        part = common[at:at + FRAGMENT_WIDTH]
-        held = np.zeros((count, len(part)), np.float32)
-        column = np.repeat(np.arange(len(part)), holders[part])
-        inner = np.arange(len(column)) - np.repeat(np.cumsum(holders[part]) - holders[part], holders[part])
-        held[owner[np.repeat(start[part], holders[part]) + inner], column] = 1
+    for ngram, held_by in fragments(holders > RARE):
+        held = np.zeros((count, ngram[-1] + 1), np.float32)
+        held[held_by, ngram] = 1
         total += held @ held.T
     return total
 

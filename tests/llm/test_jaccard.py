@@ -99,3 +99,18 @@ def test_different_texts_stay_whatever_their_ids(spark):
     got = [(r.doc_id, r.text if r.text is None else r.text.lower()) for r in jaccard.keep_one_of_each_group(docs).collect()]
     want = [(None, first), (None, second), (7, third), (None, " "), (None, None), (5, "one text"), (5, "quite another"), (5, "")]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_overlaps_are_summed_over_fragments(monkeypatch):
+    import numpy as np
+    rnd = np.random.default_rng(8)
+    sets = [np.unique(rnd.integers(0, 300, n)).astype(np.uint64) for n in (0, 5, 90, *[150] * 30)]
+    fragments = []
+    count_pairs = jaccard._shared_by_pair
+    monkeypatch.setattr(jaccard, "FRAGMENT_WIDTH", 20)
+    monkeypatch.setattr(jaccard, "_shared_by_pair", lambda *a: fragments.append(len(set(a[0]))) or count_pairs(*a))
+    for some in (sets, sets[:12]):  # n-grams in many sets, and in few only
+        got = jaccard._overlaps(np.concatenate(some), np.repeat(np.arange(len(some)), [len(x) for x in some]), len(some))
+        for a, x in enumerate(some):
+            assert all(got[a, b] == len(np.intersect1d(x, y)) for b, y in enumerate(some) if a != b)
+    assert len(fragments) > 10 and max(fragments) == 20
