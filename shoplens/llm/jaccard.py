@@ -251,6 +251,12 @@ def _blocks(members: DataFrame) -> DataFrame:
             .drop("own", "other", "blocks"))
 
 
+def _signed_sets(sketch: DataFrame) -> DataFrame:
+    """(set_id, signature) of each different set: once, however many documents have the set."""
+    return (sketch.filter("n_shingles > 0").groupBy("set_id").agg(F.first("signatures").alias("signatures"))
+            .select("set_id", F.explode("signatures").alias("signature")))
+
+
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, text_hash, n_shingles, set_group, smallest): the group of near copies of each document.
 
@@ -267,7 +273,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
                  F.max("n_shingles").alias("n_shingles")))
     # Near copies share many signatures; those with the same sets are one group.
     same = Window.partitionBy("signature")
-    shared = (sketch.select("set_id", F.explode("signatures").alias("signature"))
+    shared = (_signed_sets(sketch)
               .select("set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"),
                       F.count("set_id").over(same).alias("n"), F.bit_xor(F.xxhash64("set_id")).over(same).alias("all"))
               .filter("low <> high").select(F.xxhash64("low", "high", "n", "all").alias("signature"), "set_id").distinct())

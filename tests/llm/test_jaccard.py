@@ -114,3 +114,10 @@ def test_overlaps_are_summed_over_fragments(monkeypatch):
         for a, x in enumerate(some):
             assert all(got[a, b] == len(np.intersect1d(x, y)) for b, y in enumerate(some) if a != b)
     assert len(fragments) > 10 and max(fragments) == 20
+
+
+def test_copies_of_a_text_sign_once(spark):
+    sketch = spark.createDataFrame([(i, 20, 7, [1, 2, 3]) for i in range(50)] + [(90, 20, 8, [3, 4]), (91, 0, 0, [])],
+                                   "doc_id long, n_shingles long, set_id long, signatures array<long>")
+    got = sorted((r.set_id, r.signature) for r in jaccard._signed_sets(sketch).collect())
+    assert got == [(7, 1), (7, 2), (7, 3), (8, 3), (8, 4)]
