@@ -40,7 +40,8 @@ CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 
 
 @lru_cache(maxsize=1)
-def _character_kinds() -> np.ndarray:
+def character_kinds() -> np.ndarray:
+    """LETTER, NUMBER, SPACE or OTHER for every code point."""
     kinds = np.full(0x110000, OTHER, np.uint8)
     for code in range(0x110000):
         major = unicodedata.category(chr(code))[0]
@@ -62,7 +63,7 @@ def pretokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     at = np.flatnonzero((data & 0xC0) != 0x80)
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     n = len(codes)
-    kind = _character_kinds()[codes]
+    kind = character_kinds()[codes]
     first = np.zeros(n + 1, bool)  # first character of a text
     first[np.searchsorted(at, offsets)] = True
     ahead = ~first[1:]             # the next character is of the same text
