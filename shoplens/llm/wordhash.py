@@ -1,9 +1,11 @@
 """Hashes of all words of many texts at once, with numpy over the UTF-8 buffer of an Arrow column.
 
 Words are runs of characters other than space and the control characters tab
-to carriage return, with A-Z folded to a-z.  A word's hash is a polynomial of
-its bytes modulo 2^64, read off a running sum, so a text costs a few array
-passes however many words it has.
+to carriage return, with A-Z folded to a-z.  A word's hash is the sum of its
+bytes' values times a random number for each place, modulo 2^64, read off a
+running sum, so a text costs a few array passes however many words it has.
+Unlike powers of one base, random numbers leave no pattern of letters whose
+sums agree.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _GOLDEN = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -44,13 +45,10 @@ def spans(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(first - before, lengths) + np.arange(int(lengths.sum()))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64."""
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    up, down = np.full(n, _BASE), np.full(n, inverse)
-    up[:1] = down[:1] = 1
-    return np.cumprod(up), np.cumprod(down)
+@lru_cache(maxsize=1)
+def _weights(n: int) -> np.ndarray:
+    """Random odd numbers, one per place in a word; the same on every machine, and for every ``n``."""
+    return np.random.Generator(np.random.PCG64(20_240_630)).integers(0, 1 << 64, n, np.uint64, endpoint=False) | np.uint64(1)
 
 
 @lru_cache(maxsize=2)
@@ -62,13 +60,15 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """The hash of each byte span data[starts:ends]."""
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down = _powers(size)
+    """The hash of each byte span data[starts:ends]; spans ascend and don't overlap."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    room = np.diff(starts, append=len(data))
+    place = np.arange(int(starts[0]), len(data)) - np.repeat(starts, room)
+    weights = _weights(1 << max(12, int(room.max()).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * up[:len(data)], out=total[1:])
-    lengths = (ends - starts).astype(np.uint64)
-    return mix((total[ends] - total[starts]) * down[starts] + lengths * _GOLDEN)
+    np.cumsum(_byte_values(fold_case)[data[starts[0]:]] * weights[place], out=total[starts[0] + 1:])
+    return mix(total[ends] - total[starts] + (ends - starts).astype(np.uint64) * _GOLDEN)
 
 
 #: Bytes that are part of a word; the others part them.
