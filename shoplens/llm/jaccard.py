@@ -39,9 +39,8 @@ from shoplens.session import stored
 CLASS_GROWTH = 1.5          # sizes of one class differ by less than this factor
 BLOCK_SETS = 1024           # sets of one block of a large candidate group
 BLOCK_SHINGLES = 1 << 20    # and their shingles
-PROFILE = 1024              # coarse fragments whose shingles are counted to rule candidates out
+PROFILE = 256               # coarse fragments whose shingles are counted to rule candidates out; a power of two
 FRAGMENT_WIDTH = 2048       # n-grams of one fragment when overlaps are counted
-SENT_TO_ALL = 1_000_000     # up to so many candidate sets, their ids go to every task instead of all texts by id
 RARE = 16                   # n-grams in at most so many sets of a block are counted pair by pair
 
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -115,7 +114,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
                 ids.append(mix(np.bitwise_xor.reduce(mix(s ^ _FACTORS[2]), keepdims=True) + s.sum(keepdims=True))[0] if len(s) else np.uint64(0))
                 found.append(signatures(s, percent))
                 ends.append(ends[-1] + len(found[-1]))
-                profiles.append(np.minimum(np.bincount((s >> np.uint64(54)).view(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes())
+                profiles.append(np.minimum(np.bincount((s >> np.uint64(65 - PROFILE.bit_length())).view(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
                 pa.array(np.array(ids, np.uint64).view(np.int64)),
@@ -285,8 +284,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = stored(candidates.join(sets, "set_id")
                      .select("set_id", "component_id", "n_shingles", F.col("first.text_hash").alias("text_hash"),
                              F.col("first.doc_id").alias("doc_id")), "shingle-candidates")
-    wanted = F.broadcast(members) if members.count() <= SENT_TO_ALL else members
-    texts = rows.join(wanted, rows.text_hash.eqNullSafe(members.text_hash) & rows.doc_id.eqNullSafe(members.doc_id)) \
+    texts = rows.join(members, rows.text_hash.eqNullSafe(members.text_hash) & rows.doc_id.eqNullSafe(members.doc_id)) \
         .select("set_id", "component_id", "n_shingles", "text")
     links = (_blocks(texts).select("component_id", "i", "j", "set_id", "text")
              .groupBy("component_id", "i", "j")
