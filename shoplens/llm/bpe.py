@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -86,16 +87,32 @@ def pretokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.searchsorted(starts, offsets)
 
 
-class Encoder:
-    """Encodes and decodes texts by the ranks of a ``.tiktoken`` file."""
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The rank of each token of a ``.tiktoken`` file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+class Decoder:
+    """The bytes of all tokens of a ``.tiktoken`` file, one after the other."""
 
     def __init__(self, rank_file: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        by_rank = sorted((rank, token) for token, rank in self.ranks.items())
+        by_rank = sorted((rank, token) for token, rank in token_ranks(rank_file).items())
         sizes = np.zeros(by_rank[-1][0] + 1, np.int64)
         sizes[[rank for rank, _ in by_rank]] = [len(token) for _, token in by_rank]
-        self.token_sizes, self.token_starts = sizes, np.cumsum(sizes) - sizes
-        self.token_bytes = np.frombuffer(b"".join(token for _, token in by_rank), np.uint8)
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+        self.bytes = np.frombuffer(b"".join(token for _, token in by_rank), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(bytes, ends): the bytes of all tokens, and where each token's bytes end."""
+        sizes = self.sizes[ids]
+        return self.bytes[spans(self.starts[ids], sizes)], np.cumsum(sizes)
+
+
+class Encoder:
+    """Encodes texts by the ranks of a ``.tiktoken`` file."""
+
+    def __init__(self, rank_file: bytes):
+        self.ranks = token_ranks(rank_file)
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {(self.ranks[token[:k]] << 32) + self.ranks[token[k:]]: rank
                  for token, rank in self.ranks.items() for k in range(1, len(token))
@@ -158,17 +175,17 @@ class Encoder:
                 pair = root + 2 * nodes
                 tree[root + nodes] = np.minimum(tree[pair], tree[pair + 1])
 
-    def _merge_one(self, tokens: list[int]) -> np.ndarray:
+    def _merge_one(self, tokens: array) -> np.ndarray:
         """As ``_merge_rows`` for one long pretoken, without the cost of array calls for each merge."""
         size, none, pairs = len(tokens), int(NO_PAIR), self.pairs
         width = 1 << (size - 1).bit_length()
-        tree = [none] * (2 * width)
+        tree = array("q", [none]) * (2 * width)
         for i in range(size - 1):
             if (rank := pairs.get((tokens[i] << 32) + tokens[i + 1])) is not None:
                 tree[width + i] = rank * width + i
         for node in range(width - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
+        following, preceding = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
 
         def put(i: int, left: int, right: int) -> None:
             rank = pairs.get((tokens[left] << 32) + tokens[right]) if left >= 0 and right < size else None
@@ -189,7 +206,7 @@ class Encoder:
             put(here, here, after)
             if preceding[here] >= 0:
                 put(preceding[here], preceding[here], here)
-        out, at = [], 0
+        out, at = array("I"), 0
         while at < size:
             out.append(tokens[at])
             at = following[at]
@@ -203,7 +220,7 @@ class Encoder:
         found, total = [known[known >= 0].astype(np.uint32)], int((known >= 0).sum())
         begin[known >= 0] = np.arange(total)
         for k in np.flatnonzero((known < 0) & (sizes > SINGLE_TREE)).tolist():
-            found.append(self._merge_one(self.of_byte[data[starts[k]:ends[k]]].tolist()))
+            found.append(self._merge_one(array("q", self.of_byte[data[starts[k]:ends[k]]].tobytes())))
             begin[k], counts[k] = total, len(found[-1])
             total += counts[k]
         for power in range(1, SINGLE_TREE.bit_length()):
@@ -246,11 +263,6 @@ class Encoder:
         total = np.concatenate(([0], np.cumsum(counts)))
         return ids[spans(begin, counts)], total[first]
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(bytes, ends): the bytes of all tokens, and where each token's bytes end."""
-        sizes = self.token_sizes[ids]
-        return self.token_bytes[spans(self.token_starts[ids], sizes)], np.cumsum(sizes)
-
 
 @lru_cache(maxsize=1)
 def encoder(rank_file: bytes) -> Encoder:
@@ -258,6 +270,12 @@ def encoder(rank_file: bytes) -> Encoder:
     return Encoder(rank_file)
 
 
+@lru_cache(maxsize=1)
+def decoder(rank_file: bytes) -> Decoder:
+    """The worker's decoder for these ranks."""
+    return Decoder(rank_file)
+
+
 def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
     """The rank file ``name`` of the folder, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -297,7 +315,7 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
             for batch in pieces(whole, "ids"):
                 column = batch.column("ids").cast(pa.large_binary())
                 raw, offsets = binary_values(column)
-                data, ends = encoder(shared.value).decode(raw.view("<u4"))
+                data, ends = decoder(shared.value).decode(raw.view("<u4"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("ids"),
                      binary_column(data, np.concatenate(([0], ends))[offsets // 4])], ["doc_id", "ids", "decoded"])

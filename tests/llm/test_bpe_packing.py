@@ -44,6 +44,15 @@ def test_ids_match_the_library(library, data_root):
             assert ids == library.encode_ordinary(text or ""), repr(text[:80])
 
 
+def test_words_whose_power_sums_agree(library):
+    # A letter pattern in which sums weighted by powers of any one base agree modulo 2^64.
+    pattern = "a"
+    while len(pattern) < 2048:
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    both = [pattern, pattern.translate(str.maketrans("ab", "ba"))]
+    assert _encoded(bpe.Encoder(bpe.read_ranks()), both) == [library.encode_ordinary(t) for t in both]
+
+
 def test_round_trip_and_nulls(spark, library):
     rows = [(i, t) for i, t in enumerate([*ODD, None])] + [(None, "no id"), (3, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit("clash"))
