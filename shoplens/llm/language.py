@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import held_out, read_table, sample_share
@@ -95,7 +95,7 @@ class _Judge(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         rows = np.array(list(map(self.__getitem__, WORD.findall((text or "").lower()))), np.int64)
-        if not rows.any():
+        if not self.model.languages or not rows.any():
             return UNDETERMINED, 0.0
         logs = self.rows[rows].sum(axis=0, dtype=np.float64)
         if self.used > REMEMBERED_WORDS:
@@ -104,24 +104,21 @@ class _Judge(dict):
         return self.model.languages[best], float(1 / np.exp(logs - logs[best]).sum())
 
 
-def fit_language_model(docs: DataFrame, docs_per_language: int = 2000, max_words: int = 100_000,
-                       max_languages: int = 200) -> LanguageModel:
-    """A model of the languages in ``docs`` (doc_id, text, lang).
+def fit_language_model(docs: DataFrame, docs_per_language: int = 2000, words_per_language: int = 25_000) -> LanguageModel:
+    """A model of all languages in ``docs`` (doc_id, text, lang).
 
-    It learns from about ``docs_per_language`` documents of each of the
-    ``max_languages`` commonest languages, and keeps the ``max_words``
-    commonest pairs of language and word; rows without text or lang don't count.
+    It learns from about ``docs_per_language`` documents of each language, and
+    keeps each one's ``words_per_language`` commonest words, so a rare language
+    is learned like any other; rows without text or lang don't count.
     """
     docs = docs.filter("text is not null and lang is not null")
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    if not sizes:
-        return LanguageModel([])
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, docs_per_language / r["count"]))])
-    counts = (docs.withColumn("share", share[F.col("lang")]).filter(F.col("share").isNotNull())
-              .filter(sample_share(F.col("doc_id"), F.col("share")))
+    shares = docs.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(docs_per_language) / F.count(F.lit(1))).alias("share"))
+    counts = (docs.join(shares, "lang").filter(sample_share(F.col("doc_id"), F.col("share")))
               .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-              .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(max_words))
-    return LanguageModel([(r["lang"], r["word"], r["count"]) for r in counts.collect()])
+              .groupBy("lang", "word").count())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    kept = counts.withColumn("place", place).filter(F.col("place") <= words_per_language).orderBy("lang", "place")
+    return LanguageModel([(r["lang"], r["word"], r["count"]) for r in kept.collect()])
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import language, quality_model
 
@@ -17,6 +18,18 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_languages_and_no_labels(spark):
+    # Made-up words: 250 languages, the last with a single document among many of the first.
+    rows = [(i, f"wa{i % 249}a wb{i % 249}b", f"l{i % 249}") for i in range(1000)] + [(5000, "zufo kyri", "rare"), (5001, "zufo kyri", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs, words_per_language=2)
+    found = docs.filter("lang is null").select(language.language_of(spark, model).alias("f")).first()
+    assert found.f.lang_pred == "rare"
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = unlabelled.select(language.language_of(spark, language.fit_language_model(unlabelled)).alias("f")).distinct().collect()
+    assert [tuple(r.f) for r in found] == [("und", 0.0)]
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     want = {r["doc_id"]: r["quality"] for r in pq.read_table(f"{data_root}/sf0.1/labels.parquet").to_pylist()}
     rows = quality_model.document_quality(spark, f"{data_root}/sf0.1").collect()
