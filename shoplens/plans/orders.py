@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ages import AS_OF_DATE, age_band, age_years
@@ -227,3 +227,27 @@ def repeat_purchase_rate_by_age_group(spark: SparkSession, data_dir: str, as_of:
                                    F.count_if(F.col("_days") >= 2).alias("repeat_buyers")))
     return m.select("age_group", "buyers", "repeat_buyers",
                     to_double(percent("repeat_buyers", "buyers")).alias("repeat_rate"))
+
+
+def return_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buyers take to order again after their first order day, counting those still waiting.
+
+    The Kaplan-Meier estimate: per number of days after which a buyer returned,
+    the buyers who had waited that long, those who returned then, and the share
+    not returned by then.  Buyers without a second order day have waited until the
+    last order day of all.  The buyers are counted per wait or first day before
+    any window, so the windows see a few rows per day of the calendar.
+    """
+    days = F.array_sort(F.collect_set("date"))
+    buyers = (placed_rows(open_tables(spark, data_dir).orders).filter(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+              .groupBy("user_id").agg(days.alias("days"))
+              .select(F.col("days")[0].alias("first"), F.get("days", F.lit(1)).alias("second"), F.element_at("days", -1).alias("last")))
+    waits = (buyers.groupBy(F.date_diff("second", "first").alias("wait"), F.when(F.col("second").isNull(), F.col("first")).alias("waiting_since"))
+             .agg(F.count(F.lit(1)).alias("buyers"), F.max("last").alias("last")))
+    end = F.max("last").over(Window.partitionBy())
+    per_wait = (waits.withColumn("days", F.coalesce("wait", F.date_diff(end, "waiting_since"))).groupBy("days")
+                .agg(F.sum("buyers").alias("buyers"), F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("buyers"))), F.lit(0)).alias("returned")))
+    at_risk = F.sum("buyers").over(Window.orderBy(F.desc("days")))
+    curve = per_wait.withColumn("at_risk", at_risk).filter("returned > 0")
+    still_out = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return curve.select("days", "at_risk", "returned", still_out.alias("not_returned_share"))

@@ -57,6 +57,20 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("campaign_id", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    # Past full loads of the two dimensions, one after the other in one table.
+    "shopper_loads": T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("date_of_birth", T.StringType()),
+    ]),
+    "product_loads": T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("price", T.DecimalType(12, 2)),
+    ]),
 }
 
 
@@ -76,5 +90,7 @@ CLEAN_SCHEMAS: dict[str, T.StructType] = {
     "shoppers": _retype(RAW_SCHEMAS["shoppers"], {"date_of_birth": T.DateType()}),
     "products": RAW_SCHEMAS["products"],
     "order_rows": _retype(RAW_SCHEMAS["order_rows"], {"date": T.DateType()}),
+    "shopper_loads": RAW_SCHEMAS["shopper_loads"],
+    "product_loads": RAW_SCHEMAS["product_loads"],
     "user_actions": _retype(RAW_SCHEMAS["user_actions"], {"action_timestamp": T.TimestampType()}),
 }

@@ -11,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import parse_day, parse_event_time, utc_day
+from shoplens.functions.dates import parse_day, parse_event_time, utc_day, utc_month
 from shoplens.functions.numbers import round_money, to_double
 from shoplens.functions.pricing import STANDARD_PRICING
 from shoplens.operators.sales import placed_rows
 from shoplens.session import job_folder
 from shoplens.sources.tables import read_raw
-from shoplens.streaming.common import append_versions, latest_versions, run_available, table_stream
+from shoplens.streaming.common import append_versions, latest_versions, move_clock, run_available, table_stream, written_versions
 
 VISIT = "website_visit"
 # How long after an hour ends its counts are closed, and the on-time bound of a row.
-HOURLY_DELAY = "2 hours"
 HOURLY_DELAY_SECONDS = 2 * 3600
 
 
@@ -31,39 +30,81 @@ def _delay_seconds(ts, received):
 
 # --- hourly action counts -------------------------------------------------
 
+ON_TIME_SCHEMA = "action_id bigint, user_id bigint, action_type string, ts timestamp, hour timestamp, month string"
+
+
+def _close_hours(spark: SparkSession, base: str, batch_id: int, after: int, until: int | None) -> None:
+    """Write the counts of the hours whose closing time is later than ``after`` and not later than ``until``.
+
+    Only the event months that hold such hours are read.
+    """
+    closes = F.unix_micros("hour") + (3600 + HOURLY_DELAY_SECONDS) * 1_000_000
+
+    def month_of(micros: int):
+        return utc_month(F.timestamp_micros(F.lit(micros - (3600 + HOURLY_DELAY_SECONDS) * 1_000_000)))
+
+    rows = written_versions(spark, f"{base}/on_time", ON_TIME_SCHEMA).filter(closes > after)
+    if after >= 0:
+        rows = rows.filter(F.col("month") >= month_of(after))
+    if until is not None:
+        rows = rows.filter((closes <= until) & (F.col("month") <= month_of(until)))
+    counts = rows.groupBy(F.col("hour").alias("window_start"), "action_type").agg(
+        F.count_distinct("action_id").alias("actions"), F.count_distinct("user_id").alias("users"))
+    append_versions(counts, batch_id, f"{base}/hourly")
+
+
 def start_hourly_action_counts(spark: SparkSession, source_dir: str, target_dir: str,
                                max_files_per_trigger: int | None = None) -> None:
     """Count actions per event-time hour and type; emit each hour once, 2 hours after it ends.
 
-    A row counts when its event time is valid and it arrived at most two
-    hours after it.  Late and unusable rows go to a separate table.
-    Redeliveries are dropped within the watermark, and distinct users are
-    counted by a second aggregation over (hour, type, user) groups.
+    A row counts when its event time is valid and it arrived at most two hours
+    after it.  So once the latest arrival is two hours past an hour's end, no row
+    of that hour can come any more, and its counts are final; an event dated ahead
+    of its arrival waits for its own hour and closes none.  On-time rows are kept
+    by event month, late and unusable ones in a table of their own.
     """
     base = target_dir.rstrip("/")
     stream = table_stream(spark, source_dir, "user_actions", max_files_per_trigger) \
         .withColumn("ts", parse_event_time("action_timestamp"))
     on_time = F.col("ts").isNotNull() & \
         (F.unix_micros("received_at") - F.unix_micros("ts") <= F.lit(HOURLY_DELAY_SECONDS * 1_000_000))
-    counted = (stream.filter(on_time).withWatermark("ts", HOURLY_DELAY)
-               .dropDuplicatesWithinWatermark(["action_id"])
-               .groupBy(F.window("ts", "1 hour"), "action_type", "user_id")
-               .agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("window", "action_type")
-               .agg(F.sum("_n").alias("actions"), F.count("user_id").alias("users"))
-               .select(F.col("window.start").alias("window_start"), "action_type", "actions", "users"))
-    run_available(counted.writeStream.outputMode("append").format("parquet").option("path", f"{base}/hourly"),
-                  f"{base}/checkpoint_hourly")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(on_time).select("action_id", "user_id", "action_type", "ts",
+                                            F.timestamp_micros(F.floor(F.unix_micros("ts") / 3_600_000_000) * 3_600_000_000).alias("hour"),
+                                            utc_month("ts").alias("month"))
+        append_versions(rows, batch_id, f"{base}/on_time", partition_by="month")
+        latest = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        before, now = move_clock(latest, batch_id, spark, f"{base}/clock")
+        _close_hours(spark, base, batch_id, before, now)
+
+    run_available(stream.writeStream.foreachBatch(count), f"{base}/checkpoint_hourly")
     late = stream.filter(~on_time | F.col("ts").isNull()).drop("ts")
     run_available(late.writeStream.outputMode("append").format("parquet").option("path", f"{base}/late_rows"),
                   f"{base}/checkpoint_late")
 
 
+def finish_hourly_action_counts(spark: SparkSession, target_dir: str) -> None:
+    """Close the hours that are still open, once the input has ended for good."""
+    base = target_dir.rstrip("/")
+    last = written_versions(spark, f"{base}/clock", "clock bigint").agg(F.max("clock"), F.max("_batch_id")).first()
+    if last[0] is not None:
+        _close_hours(spark, base, last[1] + 1, last[0], None)
+
+
+def hourly_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The closed hours; a batch that was replayed after a stop counts once."""
+    written = written_versions(spark, f"{target_dir.rstrip('/')}/hourly",
+                               "window_start timestamp, action_type string, actions bigint, users bigint")
+    return written.dropDuplicates(["window_start", "action_type"]).drop("_batch_id")
+
+
 def streaming_hourly_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed hourly windows of action counts per type."""
+    """Hourly windows of action counts per type, the last ones closed by the end of the input."""
     target = job_folder(spark, "streaming_hourly_action_counts")
     start_hourly_action_counts(spark, data_dir, target)
-    return spark.read.parquet(f"{target}/hourly")
+    finish_hourly_action_counts(spark, target)
+    return hourly_table(spark, target)
 
 
 # --- late arrivals --------------------------------------------------------

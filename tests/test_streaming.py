@@ -7,6 +7,7 @@ statements over the whole tables, and a run without new files changes
 nothing.
 """
 
+import datetime as dt
 import shutil
 
 import pyarrow.parquet as pq
@@ -14,8 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_event_time
-from shoplens.streaming import aggregates, ingest, reference_sql, stateful
 from shoplens.plans import funnels
+from shoplens.sources.schemas import RAW_SCHEMAS
+from shoplens.streaming import aggregates, carts, conversions, ingest, reference_sql, stateful
 from tests.compare import diff, duckdb_over
 
 PARTS = 4
@@ -108,27 +110,67 @@ def test_late_arrivals_after_restart(spark, tmp_path, staged, sample):
     assert not problems, "\n".join(problems)
 
 
-def test_hourly_counts_emit_closed_windows_once_and_exactly(spark, tmp_path, staged, sample):
+def test_hourly_counts_close_each_hour_once(spark, tmp_path, staged, sample):
     target = _run_twice(aggregates.start_hourly_action_counts, spark, tmp_path, staged, sample)
-    got = spark.read.parquet(f"{target}/hourly")
-    assert got.groupBy("window_start", "action_type").count().filter("count > 1").count() == 0
-    raw = spark.read.parquet(f"{sample}/user_actions.parquet").withColumn("ts", parse_event_time("action_timestamp"))
-    on_time = raw.filter(F.col("ts").isNotNull()
-                         & (F.unix_micros("received_at") - F.unix_micros("ts") <= F.lit(2 * 3600 * 1_000_000)))
-    expected = (on_time.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "action_type")
-                .agg(F.count_distinct("action_id").alias("actions"), F.count_distinct("user_id").alias("users")))
-    joined = got.join(expected, ["window_start", "action_type"], "left")
-    assert joined.filter((got.actions != expected.actions) | (got.users != expected.users)
-                         | expected.actions.isNull()).count() == 0
-    # Every window that ended more than 2 hours before the last on-time event is out.
-    last = on_time.agg(F.max("ts")).first()[0]
-    closed = expected.filter(F.col("window_start") + F.expr("INTERVAL 3 HOURS") <= F.lit(last))
-    assert closed.join(got, ["window_start", "action_type"], "left_anti").count() == 0
-    late = spark.read.parquet(f"{target}/late_rows").count()
-    assert late == raw.count() - on_time.count()
+    closed = aggregates.hourly_table(spark, target)
+    before = closed.count()
+    aggregates.finish_hourly_action_counts(spark, target)
+    written = spark.read.parquet(f"{target}/hourly")
+    assert written.count() == written.dropDuplicates(["window_start", "action_type"]).count() > before > 0
+    problems = diff(aggregates.hourly_table(spark, target), duckdb_over(sample), reference_sql("streaming_hourly_action_counts"))
+    assert not problems, "\n".join(problems)
+    assert spark.read.parquet(f"{target}/late_rows").count() > 0
+
+
+def _actions(spark, folder, name, rows):
+    """Made-up actions (id, user, type, time, product, campaign, arrival) as one file of the log."""
+    rows = [(i, u, t, at, p, c, dt.datetime.fromisoformat(r).replace(tzinfo=dt.timezone.utc)) for i, u, t, at, p, c, r in rows]
+    spark.createDataFrame(rows, RAW_SCHEMAS["user_actions"]).coalesce(1).write.parquet(f"{folder}/user_actions_{name}.parquet")
+
+
+def test_an_action_dated_ahead_closes_no_hour(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    _actions(spark, source, 1, [(1, 1, "click", "2024-01-01 10:10:00", 1, None, "2024-01-01 10:11:00"),
+                                (2, 1, "click", "2024-01-09 10:10:00", 1, None, "2024-01-01 10:12:00")])
+    aggregates.start_hourly_action_counts(spark, source, target)
+    _actions(spark, source, 2, [(3, 2, "click", "2024-01-01 10:20:00", 1, None, "2024-01-01 11:59:00")])
+    aggregates.start_hourly_action_counts(spark, source, target)
+    aggregates.finish_hourly_action_counts(spark, target)
+    rows = aggregates.hourly_table(spark, target).orderBy("window_start").collect()
+    assert [(r.actions, r.users) for r in rows] == [(2, 2), (1, 1)]
+
+
+def test_a_late_order_withdraws_a_reminder(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    _actions(spark, source, 1, [(1, 1, "add_to_cart", "2024-01-01 10:00:00", 7, None, "2024-01-01 10:00:01"),
+                                (2, 1, "add_to_cart", "2024-01-01 12:00:00", 7, None, "2024-01-01 12:00:01"),
+                                (3, 2, "add_to_cart", "2024-01-01 12:00:00", 7, None, "2024-01-01 12:00:01")])
+    carts.start_cart_reminders(spark, source, target)
+    assert carts.reminder_table(spark, target).count() == 0  # a day hasn't passed yet
+    _actions(spark, source, 2, [(4, 9, "search", "2024-01-02 15:00:00", None, None, "2024-01-02 15:00:00")])
+    carts.start_cart_reminders(spark, source, target)
+    assert {(r.user_id, r.opened_at.hour) for r in carts.reminder_table(spark, target).collect()} == {(1, 10), (2, 12)}
+    # The order of user 1 arrives two days late and closes the first row only: the second one opens a cart of its own.
+    _actions(spark, source, 3, [(5, 1, "order", "2024-01-01 11:00:00", 7, None, "2024-01-03 11:00:00")])
+    carts.start_cart_reminders(spark, source, target)
+    assert {(r.user_id, r.opened_at.hour) for r in carts.reminder_table(spark, target).collect()} == {(1, 12), (2, 12)}
+    notices = spark.read.parquet(f"{target}/notices").filter("user_id = 1").orderBy("_batch_id", "opened_at").collect()
+    assert [(r.opened_at.hour, r.withdrawn) for r in notices] == [(10, False), (10, True), (12, False)]
+
+
+LIVE = [(carts.start_cart_reminders, carts.reminder_table, "live_cart_reminders"),
+        (conversions.start_campaign_conversions, conversions.conversion_table, "live_campaign_conversions")]
+
+
+@pytest.mark.parametrize("start,table,name", LIVE)
+def test_live_tables_over_repeated_and_conflicting_deliveries(spark, odd_dir, tmp_path, start, table, name):
+    start(spark, odd_dir, str(tmp_path / "target"))
+    problems = diff(table(spark, str(tmp_path / "target")), duckdb_over(odd_dir), reference_sql(name))
+    assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("start,table,name", [
+    *LIVE,
     (stateful.start_sessions, stateful.session_table, "streaming_sessions"),
     (aggregates.start_campaign_visit_counts, aggregates.campaign_visit_table, "streaming_campaign_visit_counts"),
 ])
