@@ -105,22 +105,37 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _set_id(shingles: np.ndarray) -> np.uint64:
+    """One number for the whole set; 0 if it is empty."""
+    if not len(shingles):
+        return np.uint64(0)
+    return mix(np.bitwise_xor.reduce(mix(shingles ^ _FACTORS[2]), keepdims=True) + shingles.sum(keepdims=True))[0]
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
-            sizes, ids, found, ends, profiles = [], [], [], [0], []
+            sizes, ids, profiles = [], [], []
             for s in shingle_sets(batch.column("text"), width):
                 sizes.append(len(s))
-                ids.append(mix(np.bitwise_xor.reduce(mix(s ^ _FACTORS[2]), keepdims=True) + s.sum(keepdims=True))[0] if len(s) else np.uint64(0))
-                found.append(signatures(s, percent))
-                ends.append(ends[-1] + len(found[-1]))
+                ids.append(_set_id(s))
                 profiles.append(np.minimum(np.bincount((s >> np.uint64(65 - PROFILE.bit_length())).view(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-                pa.array(np.array(ids, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64))),
-                pa.array(profiles, pa.binary()),
-            ], ["doc_id", "text_hash", "n_shingles", "set_id", "signatures", "profile"])
+                pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(profiles, pa.binary()),
+            ], ["doc_id", "text_hash", "n_shingles", "set_id", "profile"])
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in pieces(whole, "text"):
+            sets = [s for s in shingle_sets(batch.column("text"), width) if len(s)]
+            found = [signatures(s, percent) for s in sets]
+            ends = np.cumsum([0, *map(len, found)])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64))),
+            ], ["set_id", "signatures"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -250,9 +265,13 @@ def _blocks(members: DataFrame) -> DataFrame:
             .drop("own", "other", "blocks"))
 
 
-def _signed_sets(sketch: DataFrame) -> DataFrame:
-    """(set_id, signature) of each different set: once, however many documents have the set."""
-    return (sketch.filter("n_shingles > 0").groupBy("set_id").agg(F.first("signatures").alias("signatures"))
+def _signed_sets(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """(set_id, signature) of each different set: once, however many documents have the set.
+
+    The texts are read a second time for it, as their signatures would take several times the room of all else stored.
+    """
+    signed = rows.select("text").mapInArrow(lambda batches: _signatures(batches, width, percent), "set_id long, signatures array<long>")
+    return (signed.groupBy("set_id").agg(F.first("signatures").alias("signatures"))
             .select("set_id", F.explode("signatures").alias("signature")))
 
 
@@ -264,15 +283,15 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketch = stored(rows.mapInArrow(
-        lambda batches: _sketches(batches, width, percent),
-        "doc_id long, text_hash long, n_shingles long, set_id long, signatures array<long>, profile binary"), "shingle-sketches")
+        lambda batches: _sketches(batches, width),
+        "doc_id long, text_hash long, n_shingles long, set_id long, profile binary"), "shingle-sketches")
     # One text stands for all documents with the same set.
     sets = (sketch.filter("n_shingles > 0").groupBy("set_id")
             .agg(F.min(F.struct("text_hash", "doc_id")).alias("first"), F.min("doc_id").alias("smallest"),
                  F.max("n_shingles").alias("n_shingles")))
     # Near copies share many signatures; those with the same sets are one group.
     same = Window.partitionBy("signature")
-    shared = (_signed_sets(sketch)
+    shared = (_signed_sets(rows, width, percent)
               .select("set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"),
                       F.count("set_id").over(same).alias("n"), F.bit_xor(F.xxhash64("set_id")).over(same).alias("all"))
               .filter("low <> high").select(F.xxhash64("low", "high", "n", "all").alias("signature"), "set_id").distinct())

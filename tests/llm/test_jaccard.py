@@ -117,7 +117,8 @@ def test_overlaps_are_summed_over_fragments(monkeypatch):
 
 
 def test_copies_of_a_text_sign_once(spark):
-    sketch = spark.createDataFrame([(i, 20, 7, [1, 2, 3]) for i in range(50)] + [(90, 20, 8, [3, 4]), (91, 0, 0, [])],
-                                   "doc_id long, n_shingles long, set_id long, signatures array<long>")
-    got = sorted((r.set_id, r.signature) for r in jaccard._signed_sets(sketch).collect())
-    assert got == [(7, 1), (7, 2), (7, 3), (8, 3), (8, 4)]
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = spark.createDataFrame([(text,)] * 50 + [("another text",), ("",), (None,)], "text string")
+    got = [(r.set_id, r.signature) for r in jaccard._signed_sets(rows, 3, 90).collect()]
+    assert len(got) == len(set(got))
+    assert len({set_id for set_id, _ in got}) == 2
