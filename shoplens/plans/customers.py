@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.ages import AS_OF_DATE, age_band, age_years
+from shoplens.functions.dates import month_text
 from shoplens.functions.numbers import CENTS, to_double
 from shoplens.operators.sales import net_total, net_total_or_zero, placed_rows, sales_groups
+from shoplens.session import stored
 from shoplens.sources.tables import ShopTables, open_tables
 
 # Day recency is measured to: the last day of the order data's span.
 RECENCY_AS_OF = dt.date(2024, 12, 31)
 # Day the age group report takes ages on: the end of its first year of data.
 REPORT_AS_OF = dt.date(2022, 12, 31)
+# Base-2 logarithm of the buyers a sketch keeps: 128 KB, exact up to that many, and within 1 % of the union beyond.
+SKETCH_SIZE = 14
 
 
 def shopper_age_bands(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
@@ -144,3 +148,32 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int
     labels = ranked.select("cluster", label.alias("segment"))
     return clustered.join(F.broadcast(labels), "cluster").select(
         "user_id", "recency_days", "frequency", "monetary", F.col("cluster").cast("int"), "segment")
+
+
+def shared_members(members: DataFrame, member: str) -> DataFrame:
+    """(first_kind, first_group, second_kind, second_group, shared): members that each two groups have in common.
+
+    ``members`` has kind, name and ``member``, repeated or not.  Each group becomes
+    one sketch of a fixed size while the rows are read, and groups are intersected
+    by their sketches, so no member is ever paired with all of their groups.
+    """
+    sketches = stored(members.groupBy("kind", "name").agg(F.theta_sketch_agg(member, SKETCH_SIZE).alias("sketch")), "group-sketches")
+    names = F.array_sort(F.collect_list(F.struct("kind", "name")))
+    first = sketches.agg(names.alias("names")).select("names", F.posexplode("names").alias("at", "first"))
+    pairs = first.select("first", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("second"))
+    one, other = (sketches.select(F.struct("kind", "name").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in ("first", "second"))
+    both = F.theta_sketch_estimate(F.theta_intersection("first_sketch", "second_sketch"))
+    return pairs.join(one, "first").join(other, "second").select(
+        F.col("first.kind").alias("first_kind"), F.col("first.name").alias("first_group"),
+        F.col("second.kind").alias("second_kind"), F.col("second.name").alias("second_group"), both.cast("double").alias("shared"))
+
+
+def shared_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of buyers that any two campaigns, product categories or months have in common."""
+    t = open_tables(spark, data_dir)
+    rows = placed_rows(t.orders).filter(F.col("user_id").isNotNull())
+    groups = {"campaign": F.col("campaign_id").cast("string"), "category": F.col("category"), "month": month_text("date")}
+    members = (rows.join(t.products.select(F.col("id").alias("product_id"), "category"), "product_id", "left")
+               .select("user_id", F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in groups.items()])))
+               .filter("name is not null"))
+    return shared_members(members, "user_id").withColumnRenamed("shared", "shared_buyers_estimate")

@@ -7,7 +7,7 @@ import pytest
 from shoplens.plans import reference_sql, reference_sql_names
 from tests.compare import diff, duckdb_over
 
-MODULES = ["funnels", "sales", "orders", "customers", "activity", "affinity", "quality", "cleaning", "warehouse", "history"]
+MODULES = ["funnels", "sales", "orders", "customers", "activity", "affinity", "quality", "cleaning", "warehouse", "history", "margins"]
 
 
 def job(name):
