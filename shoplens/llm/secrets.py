@@ -1,15 +1,21 @@
 """Secrets in texts: known forms, and strings that pass for random.
 
 Known forms are found by pattern.  Beyond them, each long string whose
-characters fit an encoding (hex, base32, base36 or base64) goes through a battery of
-randomness tests: chi-squared for an even use of the alphabet, runs above and
-below its middle, and serial correlation.  A string is reported unless the
-battery rejects that it is random.  As many strings are tested, rejections
-follow the Benjamini-Hochberg rule, within each class of length: tests on long
-strings see more, and short ones must not blur their rate.
-
-The number of strings per p-value step and length class is all that is
-gathered; the cut that follows from it is applied to each row on the spot.
+characters fit an encoding (hex, base32, base36 or base64) is put to two questions:
+
+* Could ordinary text look like this?  Joined words, names in code and link
+  paths prefer common letters, alternate between vowels and consonants, and
+  change between capitals, small letters and digits seldom.  The further a
+  string is from all that, the smaller its p-value.
+* Is it random within its encoding?  A battery of tests sees to that:
+  chi-squared for an even use of the alphabet, runs above and below its middle,
+  and serial correlation.  Repeated patterns fail it and are never reported.
+
+As many strings are tested, those reported follow the Benjamini-Hochberg rule,
+which bounds the share of ordinary strings among them.  It is applied within
+each class of length: tests on long strings see more, and short ones must not
+blur their rate.  The number of strings per p-value step and length class is all
+that is gathered; the cut that follows from it is applied to each row on the spot.
 """
 
 from __future__ import annotations
@@ -41,6 +47,8 @@ ENCODINGS = [
 LENGTH_CLASSES = [32, 48, 64, 128]  # upper bounds; longer strings are a class too
 BINS = 8                            # of the alphabet, for the chi-squared test
 STEPS = 20                          # p-value steps per power of ten
+PATTERNED = 0.001                   # strings whose battery gives less are not random
+FALSE_ALARMS = 0.01                 # the share of ordinary strings among those reported
 SPAN = "array<struct<start:int,end:int,kind:int>>"
 
 
@@ -105,13 +113,45 @@ def randomness(token: Column) -> Column:
     return F.when(alphabet.isNotNull(), let(alphabet, places))
 
 
+def ordinariness(token: Column) -> Column:
+    """Upper bound for how often ordinary text of the same length looks as random as ``token`` does.
+
+    Three measures, each in standard deviations from what joined words have.  In
+    English, German, French and Spanish words about 0.62 of letters are among the
+    eight commonest (0.31 in random strings), and 0.6 of neighbours are a vowel and
+    a consonant (0.31).  Kinds of characters change at up to 0.4 of places in paths and names
+    with capitals (0.62), and 0.12 in strings of one case (0.3 to 0.47).
+    """
+    def measure(letters: Column) -> Column:
+        m, n = F.length(letters).cast("double"), F.length(token).cast("double")
+        common = m - F.length(F.translate(letters, "eaionrst", ""))
+        turns = F.regexp_count(letters, F.lit("[aeiou]+|[^aeiou]+")) - 1
+        kinds = F.regexp_count(token, F.lit("[A-Z]+|[a-z]+|[0-9]+|[^A-Za-z0-9]+")) - 1
+        usual = F.when(token.rlike("[A-Z]") & token.rlike("[a-z]"), 0.4).otherwise(0.12)
+        distances = [(0.62 * m - common) / (0.45 * F.sqrt(m)), (0.6 * (m - 1) - turns) / (0.47 * F.sqrt(m)),
+                     (kinds - usual * (n - 1)) / (0.3 * F.sqrt(n))]
+        # No measure decides alone.  The first two go together a little, so their sum spreads wider than three would.
+        return _tail(sum(F.least(d, F.lit(5.0)) for d in distances) / 3.6 ** 0.5)
+
+    return let(F.regexp_replace(F.lower(token), "[^a-z]", ""), measure)
+
+
+def chance_ordinary(token: Column) -> Column:
+    """p-value of one string: small if it is random and ordinary text isn't like it; NULL if it fits no encoding."""
+    fits = F.lit(False)
+    for pattern, _ in ENCODINGS:
+        fits = fits | token.rlike(pattern)
+    # The battery is the costlier part, and few strings need it.
+    return F.when(fits, let(ordinariness(token), lambda p: F.when(p > FALSE_ALARMS, p).when(randomness(token) < PATTERNED, 1.0).otherwise(p)))
+
+
 def _length_class(length: Column) -> Column:
     return sum((length > bound).cast("int") for bound in LENGTH_CLASSES)
 
 
 def _step(p: Column) -> Column:
-    """The p-value as a whole number of steps below 1, rounded down to the larger p."""
-    return F.floor(-F.log10(F.greatest(p, F.lit(1e-15))) * STEPS).cast("int")
+    """The p-value as a whole number of steps below 1, rounded down to the larger p; NULL for NULL."""
+    return F.when(p.isNotNull(), F.floor(-F.log10(F.greatest(p, F.lit(1e-15))) * STEPS).cast("int"))
 
 
 def _judged(text: Column, known: Column) -> Column:
@@ -122,13 +162,13 @@ def _judged(text: Column, known: Column) -> Column:
         scored = F.transform(free, lambda c: F.struct(
             c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind"),
             _length_class(c["end"] - c["start"]).alias("class"),
-            _step(randomness(F.substr(text, c["start"] + 1, c["end"] - c["start"]))).alias("step")))
+            _step(let(F.substr(text, c["start"] + 1, c["end"] - c["start"]), chance_ordinary)).alias("step")))
         return F.filter(scored, lambda c: c["step"].isNotNull())
     return let(known, judge)
 
 
-def rejection_steps(docs: DataFrame, rate: float = 0.05) -> dict[int, int]:
-    """For each length class, the p-value step from which on strings of ``docs`` count as not random."""
+def report_steps(docs: DataFrame, rate: float = FALSE_ALARMS) -> dict[int, int]:
+    """For each length class with any, the p-value step from which on strings of ``docs`` are reported."""
     text = F.coalesce(F.col("text"), F.lit(""))
     steps = (docs.filter(text.rlike(HINTS["random"])).select(F.explode(_judged(text, _known(text))).alias("c"))
              .groupBy("c.class", "c.step").count())
@@ -145,23 +185,24 @@ def _known(text: Column) -> Column:
                       for k, (kind, pattern, group, least) in enumerate(KNOWN)])
 
 
-def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, rate: float = FALSE_ALARMS) -> DataFrame:
     """``docs`` with the column secrets: array of (start, end, kind), by start, then kind.
 
     Positions count characters, ``end`` is exclusive.  Kinds: 0 a password or
     key with its name, 1 an access key, 2 a hex digest, 3 a random string.
     Kinds 0 to 2 may overlap each other; a random string overlaps none of them.
+    About ``rate`` of the random strings may be ordinary text.
     NULL and empty texts have none.  Other columns stay.
     """
-    cuts = rejection_steps(docs, rate)
+    cuts = report_steps(docs, rate)
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def random_strings(known: Column) -> Column:
         def passes(c: Column) -> Column:
-            rejected = F.lit(False)
+            reported = F.lit(False)
             for size, step in cuts.items():
-                rejected = rejected | ((c["class"] == size) & (c["step"] >= step))
-            return ~rejected
+                reported = reported | ((c["class"] == size) & (c["step"] >= step))
+            return reported
 
         found = F.transform(F.filter(_judged(text, known), passes), lambda c: F.struct(
             c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind")))
@@ -171,7 +212,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     return docs.withColumn("secrets", let(_known(text), random_strings))
 
 
-def redact(docs: DataFrame, mask: str = "[SECRET]", rate: float = 0.05) -> DataFrame:
+def redact(docs: DataFrame, mask: str = "[SECRET]", rate: float = FALSE_ALARMS) -> DataFrame:
     """``docs`` with each secret in text replaced by ``mask``; overlapping ones share a mask.  Columns stay as they are."""
     def masked(spans: Column) -> Column:
         def step(state: Column, span: Column) -> Column:

@@ -65,3 +65,28 @@ def test_random_strings_of_one_case(spark):
     for start in (0, 100, 200):
         assert len(masked & set(range(start, start + 100))) >= 90
     assert not masked & set(range(300, 300 + len(ordinary)))
+
+
+def test_ordinary_strings_are_left_alone(spark):
+    """At most one percent of joined words and link paths is reported, and 95 % of random keys among them."""
+    rnd = random.Random(7)
+    words = ("best places visit rome travel guide summer winter recipe kitchen garden history science music video player update release version "
+             "system network account profile manager service request handler factory builder string stream reader index table query result "
+             "weekly market price order customer review window color image gallery wedding fashion health doctor research university "
+             "haus strasse schule wetter nachrichten maison voiture semaine histoire ciudad tiempo noticias trabajo").split()
+    some = lambda low, high: rnd.choices(words, k=rnd.randint(low, high))
+    kinds = {
+        "path": lambda: f"/{rnd.randint(1999, 2026)}/{rnd.randint(1, 12):02}/" + "-".join(w.capitalize() for w in some(3, 7)),
+        "capitals": lambda: "".join(w.capitalize() for w in some(4, 8)) + str(rnd.randint(1, 2026)),
+        "joined": lambda: "".join(some(4, 8)) + str(rnd.randint(1, 2026)),
+        "hyphens": lambda: "-".join(some(4, 8)),
+        "key": lambda: "".join(rnd.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40)),
+    }
+    rows = [(kind, f"see {make()} there") for kind, make in kinds.items() for _ in range(300)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "kind string, text string")).filter("size(secrets) > 0")
+    reported = {r.kind: r["count"] for r in found.groupBy("kind").count().collect()}
+    assert reported.pop("key") >= 285
+    assert all(n <= 3 for n in reported.values()), reported
+    # Alone, without a key among them, ordinary strings give no report at all.
+    alone = spark.createDataFrame([r for r in rows if r[0] != "key"], "kind string, text string")
+    assert secrets.find_secrets(alone).filter("size(secrets) > 0").count() <= 2
