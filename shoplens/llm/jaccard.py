@@ -8,8 +8,9 @@ cut into fragments, and both steps of the join work fragment by fragment:
    at least one of them holds the same shingles in both sets.  So each set
    emits one signature per fragment, and only sets that share a signature can
    link.  Sets that share one only because of a common passage are told apart
-   by the number of shingles in each of ``PROFILE`` coarse fragments: those
-   counts differ by no more than the sets do.
+   by their profiles, the number of shingles in each of some coarse fragments:
+   those counts differ by no more than the sets do.  Larger sets have more of
+   them, as different sets would look alike with many shingles in each.
 2. Overlaps.  Sets connected through signatures are compared: the partial
    overlap of each pair is counted in each fragment of the order separately
    and summed per pair, and the exact test is made on the sum.
@@ -39,7 +40,8 @@ from shoplens.session import stored
 CLASS_GROWTH = 1.5          # sizes of one class differ by less than this factor
 BLOCK_SETS = 1024           # sets of one block of a large candidate group
 BLOCK_SHINGLES = 1 << 20    # and their shingles
-PROFILE = 256               # coarse fragments whose shingles are counted to rule candidates out; a power of two
+PROFILE = 256               # fewest coarse fragments of a profile; a power of two
+PER_COUNT = 4               # most shingles that a fragment of a larger profile holds on average
 FRAGMENT_WIDTH = 2048       # n-grams of one fragment when overlaps are counted
 RARE = 16                   # n-grams in at most so many sets of a block are counted pair by pair
 
@@ -112,6 +114,19 @@ def _set_id(shingles: np.ndarray) -> np.uint64:
     return mix(np.bitwise_xor.reduce(mix(shingles ^ _FACTORS[2]), keepdims=True) + shingles.sum(keepdims=True))[0]
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """The number of shingles, 15 at most, in each coarse fragment; two fragments share a byte."""
+    width = max(PROFILE, 1 << (max(1, len(shingles) - 1) // PER_COUNT).bit_length())
+    counts = np.bincount((shingles >> np.uint64(65 - width.bit_length())).view(np.int64), minlength=width)
+    counts = np.minimum(counts, 15).astype(np.uint8)
+    return (counts[0::2] | counts[1::2] << 4).tobytes()
+
+
+def _unpacked(profile: pa.BinaryScalar) -> np.ndarray:
+    packed = np.frombuffer(profile.as_buffer(), np.uint8)
+    return np.stack([packed & 15, packed >> 4], axis=1).ravel().astype(np.int16)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
@@ -119,7 +134,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             for s in shingle_sets(batch.column("text"), width):
                 sizes.append(len(s))
                 ids.append(_set_id(s))
-                profiles.append(np.minimum(np.bincount((s >> np.uint64(65 - PROFILE.bit_length())).view(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes())
+                profiles.append(_profile(s))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
                 pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(profiles, pa.binary()),
@@ -139,7 +154,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Edges among the sets of each signature that connect all pairs of them that may link; rows come by signature.
+    """Edges among the sets of each signature that connect all pairs of them that may link.
+
+    Rows come by signature, then size, so the first profile of a signature is the
+    narrowest; fragments of the others are added up to its width.
 
     Profiles are compared by the sum of their differences, which is at most
     |x - y| + |y - x|, so c * (|x| + |y|) for sets that link.  A set near a
@@ -156,9 +174,12 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         ids, counts = batch.column("set_id").to_numpy(), batch.column("n_shingles").to_numpy()
         left, right = [], []
         for k, (key, profile) in enumerate(zip(batch.column("signature").to_pylist(), batch.column("profile"))):
+            own = _unpacked(profile)
             if key != signature:
                 signature, used = key, 0
-            own = np.frombuffer(profile.as_buffer(), np.uint8)
+                if profiles.shape[1] != len(own):
+                    profiles = np.zeros((len(sizes), len(own)), np.int16)
+            own = own.reshape(profiles.shape[1], -1).sum(axis=1)
             gap = np.maximum(np.abs(profiles[:used] - own).sum(axis=1), np.abs(sizes[:used] - counts[k]))
             joined = np.flatnonzero(gap <= near * sizes[:used])
             if len(joined):
@@ -297,7 +318,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
               .filter("low <> high").select(F.xxhash64("low", "high", "n", "all").alias("signature"), "set_id").distinct())
     profiles = (sketch.filter("n_shingles > 0").groupBy("set_id")
                 .agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")))
-    edges = (shared.join(profiles, "set_id").repartition("signature").sortWithinPartitions("signature")
+    edges = (shared.join(profiles, "set_id").repartition("signature").sortWithinPartitions("signature", "n_shingles")
              .mapInArrow(lambda batches: _candidates(batches, percent), "a long, b long"))
     candidates = component_labels(edges, "a", "b").withColumnRenamed("node", "set_id")
     members = stored(candidates.join(sets, "set_id")

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.llm import jaccard
@@ -122,3 +124,20 @@ def test_copies_of_a_text_sign_once(spark):
     got = [(r.set_id, r.signature) for r in jaccard._signed_sets(rows, 3, 90).collect()]
     assert len(got) == len(set(got))
     assert len({set_id for set_id, _ in got}) == 2
+
+
+@pytest.mark.parametrize("sizes", [(980, 1020, 1100), (2000, 2040, 2300), (4000, 4090, 4600), (8100, 9000)])
+def test_profiles_tell_long_texts_apart_and_keep_near_copies_together(sizes):
+    """Sets that share a signature, of sizes around a change of the profile's width: only near copies are connected."""
+    rnd = np.random.default_rng(5)
+    sets = []
+    for size in sizes * 5:
+        one = rnd.integers(0, 1 << 64, size, dtype=np.uint64)
+        longer = np.concatenate([one[size // 20:], rnd.integers(0, 1 << 64, size // 7, dtype=np.uint64)])
+        sets += [np.sort(one), np.sort(longer)]
+    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    batch = pa.RecordBatch.from_pydict({
+        "signature": [7] * len(sets), "set_id": order, "n_shingles": [len(sets[i]) for i in order],
+        "profile": [jaccard._profile(sets[i]) for i in order]})
+    edges = {tuple(sorted((a, b))) for out in jaccard._candidates(iter([batch]), 80) for a, b in zip(*out.to_pydict().values())}
+    assert edges == {(i, i + 1) for i in range(0, len(sets), 2)}
