@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,23 +56,37 @@ def common_action_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_sets(baskets: DataFrame, smallest: int = 3, least: int = 5) -> DataFrame:
     """(items, orders): the sets of ``smallest`` or more items that ``least`` or more of ``baskets`` (items) contain.
 
-    FP-growth deals the baskets out as a prefix tree per group of items; a basket
-    sends each group only its items up to that group's last one.
+    Sets grow by one item at a time.  Two frequent sets of a basket that overlap
+    in all but one item each make a candidate for the next size, so only sets with
+    frequent parts are ever counted.  Every step is a join or a count, which spills
+    to disk, and no task holds more than its share.
     """
-    baskets = stored(baskets.filter(F.size("items") >= smallest), "baskets")
-    total = baskets.count()
-    if total < least:
-        return baskets.select("items", F.lit(0).cast("long").alias("orders")).limit(0)
-    found = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=1.0).fit(baskets).freqItemsets
-    return found.filter(F.size("items") >= smallest).select(F.sort_array("items").alias("items"), F.col("freq").alias("orders"))
+    rows = stored(baskets.filter(F.size("items") >= smallest).withColumn("basket", F.monotonically_increasing_id())
+                  .select("basket", F.explode("items").alias("item")), "basket-items")
+    counts = stored(rows.groupBy("item").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= least), "frequent-items")
+    # The most frequent item comes first everywhere: it then never is what two sets have in common.
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("orders")).alias("less"), "item")))
+    ordered = rows.join(counts, "item").groupBy("basket").agg(ranked.getField("item").alias("items")).filter(F.size("items") >= smallest)
+    held = (stored(ordered, "baskets").select("basket", "items", F.posexplode("items").alias("place", "item"))
+            .select("basket", "item", F.explode(F.expr("slice(items, place + 2, size(items))")).alias("later"))
+            .select("basket", F.array("item", "later").alias("items")))
+    found, size = counts.select(F.array("item").alias("items"), "orders"), 2
+    while True:
+        counts = stored(held.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= least), "frequent-sets")
+        if counts.isEmpty():
+            break
+        found = found.unionByName(counts)
+        frequent = stored(held.join(counts, "items", "left_semi"), "basket-sets")
+        longer = frequent.select("basket", F.slice("items", 1, size - 1).alias("shared"), F.slice("items", size, 1).alias("last"))
+        held = (frequent.select("basket", F.slice("items", 2, size - 1).alias("shared"), "items").join(longer, ["basket", "shared"])
+                .select("basket", F.concat("items", "last").alias("items")))
+        size += 1
+    return found.filter(F.size("items") >= smallest).select(F.sort_array("items").alias("items"), "orders")
 
 
 def product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of three or more products that at least five orders contain, as candidates for bundles."""
     rows = read_raw(spark, data_dir, "order_rows").filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    # A product in fewer than five orders is in no set.
-    pairs = rows.select("order_id", "product_id").distinct()
-    frequent = pairs.groupBy("product_id").count().filter("count >= 5").select("product_id")
-    baskets = pairs.join(frequent, "product_id", "left_semi").groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
+    baskets = rows.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
     return frequent_sets(baskets).select(F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
                                          F.size("items").alias("set_size"), "orders")

@@ -27,6 +27,14 @@ def test_sets_equal_enumeration(spark):
     assert {(tuple(r["items"]), r.orders) for r in got.collect()} == {(s, n) for s, n in found.items() if n >= 5}
 
 
+def test_sets_come_from_joins_and_counts_that_can_spill(spark):
+    baskets = [(list(range(first, first + 8)),) for first in (1, 1, 1, 1, 1, 4)]
+    found = patterns.frequent_sets(spark.createDataFrame(baskets, "items array<long>"))
+    assert found.count() == sum(len(list(combinations(range(8), n))) for n in range(3, 9)) and found.filter("orders = 6").count() == 10 + 5 + 1
+    # Trees or lists that a task builds in memory would show up as rows made outside of the plan.
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+
+
 def test_no_baskets_or_sessions(spark):
     assert patterns.frequent_sets(spark.createDataFrame([], "items array<long>")).count() == 0
     assert patterns.frequent_sequences(spark.createDataFrame([], "steps array<string>")).count() == 0
