@@ -1,5 +1,7 @@
 """Language and quality on held-out documents, and on odd rows made up for the test."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -78,3 +80,15 @@ def test_gradients():
             down = loss()
             w[at] += 1e-5
             assert gradient[at] == pytest.approx((up - down) / 2e-5, abs=1e-6)
+
+
+def test_counting_passages_needs_little_memory():
+    data = np.frombuffer(b"Some plain words, made up to fill a text. " * 50_000, np.uint8)
+    offsets = np.array([0, 700, 700, len(data)])
+    quality_model.passage_features(data[:100], np.array([0, 100]))
+    tracemalloc.start()
+    features, first = quality_model.passage_features(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first.tolist()[:3] == [0, 2, 3] and len(features) == first[-1]
+    assert peak < 40 * len(data)
