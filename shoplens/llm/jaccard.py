@@ -43,6 +43,7 @@ BLOCK_SHINGLES = 1 << 20    # and their shingles
 PROFILE = 256               # fewest coarse fragments of a profile; a power of two
 PER_COUNT = 4               # most shingles that a fragment of a larger profile holds on average
 FRAGMENT_WIDTH = 2048       # n-grams of one fragment when overlaps are counted
+LISTED_SLOTS = 1 << 17      # slots of 64 bits that tell which texts to compare
 RARE = 16                   # n-grams in at most so many sets of a block are counted pair by pair
 
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -286,6 +287,19 @@ def _blocks(members: DataFrame) -> DataFrame:
             .drop("own", "other", "blocks"))
 
 
+def _listed(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` whose text_hash is in ``members``, and a few others, found without sending a text anywhere.
+
+    One bit of a table of fixed size stands for each hash.  With very many members
+    more of the others stay, so the rows still have to be joined.
+    """
+    slot = F.pmod(F.xxhash64("text_hash"), F.lit(LISTED_SLOTS)).alias("slot")
+    bit = F.expr("shiftleft(1L, cast(text_hash & 63 as int))")
+    bits = members.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    return (rows.withColumn("slot", slot).join(F.broadcast(bits), "slot")
+            .filter(F.col("bits").bitwiseAND(bit) != 0).drop("slot", "bits"))
+
+
 def _signed_sets(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """(set_id, signature) of each different set: once, however many documents have the set.
 
@@ -324,7 +338,9 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = stored(candidates.join(sets, "set_id")
                      .select("set_id", "component_id", "n_shingles", F.col("first.text_hash").alias("text_hash"),
                              F.col("first.doc_id").alias("doc_id")), "shingle-candidates")
-    texts = rows.join(members, rows.text_hash.eqNullSafe(members.text_hash) & rows.doc_id.eqNullSafe(members.doc_id)) \
+    # Few texts are near any other; the rest stay where they are.
+    listed = _listed(rows, members)
+    texts = listed.join(members, listed.text_hash.eqNullSafe(members.text_hash) & listed.doc_id.eqNullSafe(members.doc_id)) \
         .select("set_id", "component_id", "n_shingles", "text")
     links = (_blocks(texts).select("component_id", "i", "j", "set_id", "text")
              .groupBy("component_id", "i", "j")

@@ -141,3 +141,10 @@ def test_profiles_tell_long_texts_apart_and_keep_near_copies_together(sizes):
         "profile": [jaccard._profile(sets[i]) for i in order]})
     edges = {tuple(sorted((a, b))) for out in jaccard._candidates(iter([batch]), 80) for a, b in zip(*out.to_pydict().values())}
     assert edges == {(i, i + 1) for i in range(0, len(sets), 2)}
+
+
+def test_only_texts_with_a_possible_copy_are_sent_to_be_compared(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "concat('text ', id) as text", "xxhash64(concat('text ', id)) as text_hash")
+    members = rows.filter("doc_id % 500 = 0").select("text_hash")
+    sent = {r.doc_id for r in jaccard._listed(rows, members).collect()}
+    assert sent >= set(range(0, 5000, 500)) and len(sent) < 30
