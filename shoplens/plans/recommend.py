@@ -6,7 +6,8 @@ size; products that share many profiles are related, and each product keeps
 its closest relatives.  A shopper gets the relatives of their profile, ranked
 by how strongly the profile points to them.  Both joins are bounded by the
 sizes of profile and relatives, so no shopper is ever scored against the whole
-catalogue.
+catalogue.  Shoppers are scored in portions, and what a portion shuffled is
+deleted when it is done.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.sales import placed_rows
 from shoplens.plans.quality import first_deliveries
+from shoplens.session import stored
 from shoplens.sources.tables import ShopTables, open_tables
 
 # Weight of each action type; a placed order row weighs as much as an order action.
 ACTION_WEIGHTS = {"website_visit": 1.0, "click": 1.0, "wishlist": 2.0, "add_to_cart": 3.0, "order": 5.0}
 ORDER_ROW_WEIGHT = 5.0
+# Profile rows of one portion of shoppers and of one of its tasks, and the most portions.
+PORTION_ROWS, TASK_ROWS, MOST_PORTIONS = 2_000_000, 50_000, 16
 
 
 def interests(t: ShopTables) -> DataFrame:
@@ -44,18 +48,32 @@ def recommend(strengths: DataFrame, k: int = 10, profile_size: int = 20, relativ
 
     Products a user already knows may come back: many are bought again.
     """
-    profiles = _strongest(strengths, "user_id", "strength", profile_size).drop("rank")
+    profiles = stored(_strongest(strengths, "user_id", "strength", profile_size).drop("rank"), "interest-profiles", tidy=True)
     sizes = profiles.groupBy("product_id").agg(F.sum(F.col("strength") * F.col("strength")).alias("size"))
     other = profiles.toDF("user_id", "seen", "seen_strength")
-    together = (profiles.join(other, "user_id").filter("product_id <> seen")
+    # Each pair is added up once and then counts for both of its products.
+    together = (profiles.join(other, "user_id").filter("product_id < seen")
                 .groupBy("seen", "product_id").agg(F.sum(F.col("strength") * F.col("seen_strength")).alias("both")))
     # Cosine similarity, so that the best-seller isn't everything's closest relative.
     alike = (together.join(sizes, "product_id").join(sizes.toDF("seen", "seen_size"), "seen")
              .select("seen", "product_id", (F.col("both") / F.sqrt(F.col("size") * F.col("seen_size"))).alias("likeness")))
-    related = _strongest(alike, "seen", "likeness", relatives).drop("rank")
-    scored = other.join(related, "seen").groupBy("user_id", "product_id").agg(
-        F.round(F.sum(F.col("seen_strength") * F.col("likeness")), 6).alias("score"))
-    return _strongest(scored, "user_id", "score", k).select("user_id", "product_id", "rank", "score")
+    ways = F.array(F.struct("seen", "product_id", "likeness"),
+                   F.struct(F.col("product_id").alias("seen"), F.col("seen").alias("product_id"), "likeness"))
+    related = stored(_strongest(alike.select(F.inline(ways)), "seen", "likeness", relatives)
+                     .groupBy("seen").agg(F.collect_list(F.struct("product_id", "likeness")).alias("relatives")), "related-products", tidy=True)
+    rows = profiles.count()
+    portions = min(MOST_PORTIONS, 1 + rows // PORTION_ROWS)
+    tasks = 1 + rows // portions // TASK_ROWS
+    best = None
+    for portion in range(portions):
+        own = other.filter(F.pmod(F.xxhash64("user_id"), F.lit(portions)) == portion)
+        # A shopper's rows meet once, for the sums and the ranking; the relatives of a product travel as one row.
+        scored = (own.join(related, "seen").repartition(tasks, "user_id").select("user_id", "seen_strength", F.inline("relatives"))
+                  .groupBy("user_id", "product_id")
+                  .agg(F.round(F.sum(F.col("seen_strength") * F.col("likeness")), 6).alias("score")))
+        part = stored(_strongest(scored, "user_id", "score", k).select("user_id", "product_id", "rank", "score"), "recommendations", tidy=True)
+        best = part if best is None else best.unionByName(part)
+    return best
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

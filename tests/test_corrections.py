@@ -71,3 +71,14 @@ def test_the_report_writes_every_analysis(spark, data_root, tmp_path):
     assert set(written) == set(report.ANALYSES)
     for name in ("funnel_by_visit_month", "sales_by_gender", "cancellation_rate_by_offer"):
         assert written[name].rows == report.ANALYSES[name](spark, ShopTables(spark, source)).count() > 0
+
+
+def test_recommendations_do_not_depend_on_the_portions_that_shoppers_are_scored_in(spark, monkeypatch):
+    rows = [(user, product, 1.0 + (user * product) % 5) for user in range(40) for product in range(12) if (user + product) % 3]
+    strengths = spark.createDataFrame(rows, "user_id long, product_id long, strength double")
+    whole = sorted(recommend.recommend(strengths, k=4).collect())
+    monkeypatch.setattr(recommend, "PORTION_ROWS", 100)
+    portioned = recommend.recommend(strengths, k=4)
+    assert len(whole) == 160 and sorted(portioned.collect()) == whole
+    # Nothing is left to shuffle once all portions are stored.
+    assert "Exchange" not in portioned._jdf.queryExecution().executedPlan().toString()
