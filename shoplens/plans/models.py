@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ages import age_years
@@ -20,6 +20,8 @@ from shoplens.session import job_folder, stored
 from shoplens.sources.tables import ShopTables, open_tables
 
 HOLDOUT_MOD = 5
+# Rows of one task, on average, when features of users are counted.
+TASK_ROWS = 250_000
 
 
 def _is_holdout(id_col: str):
@@ -31,6 +33,18 @@ def _probability(prob_col: str = "probability"):
     return vector_to_array(F.col(prob_col))[1]
 
 
+def by_user(rows: DataFrame, **values: Column) -> DataFrame:
+    """``rows`` with a flag for each of ``values``: 1 once for each different value of a user, else 0; NULL is none.
+
+    The sum of a flag is a count of distinct values.  All rows of a user are in
+    one task, and there are as many tasks as keep them small; Spark would choose
+    their size by that of the rows on disk, which the memory to count them exceeds.
+    """
+    rows = rows.repartition(1 + rows.count() // TASK_ROWS, "user_id").withColumns(values)
+    first = lambda name: F.row_number().over(Window.partitionBy("user_id", name).orderBy(name)) == 1
+    return rows.withColumns({name: (F.col(name).isNotNull() & first(name)).cast("double") for name in values})
+
+
 def cancellation_examples(t) -> DataFrame:
     """Placed and cancelled order rows with features from the row, its product and offer."""
     rows = t.orders.filter(F.col("status").isin("placed", "cancelled"))
@@ -90,17 +104,17 @@ BROWSING_TYPES = ("website_visit", "click", "add_to_cart", "search", "wishlist")
 
 def propensity_examples(t) -> DataFrame:
     """One row per non-NULL user with a visit: label (has an order row) and browsing features."""
-    acts = t.actions.filter(F.col("user_id").isNotNull())
     typ = F.col("action_type")
     is_order = typ == F.lit("order")
     browse = ~is_order
+    acts = by_user(t.actions.filter(F.col("user_id").isNotNull()), new_product=F.when(browse, F.col("product_id")),
+                   new_day=F.when(browse, utc_day("action_timestamp")))
     per_user = acts.groupBy("user_id").agg(
         F.max(is_order.cast("double")).alias("label"),
         F.count_if(typ == F.lit("website_visit")).alias("_visits"),
         *[F.count_if(typ == F.lit(a)).cast("double").alias(f"n_{a}") for a in BROWSING_TYPES],
         F.count_if(browse & ~typ.isin(*BROWSING_TYPES)).cast("double").alias("n_other"),
-        F.count_distinct(F.when(browse, F.col("product_id"))).cast("double").alias("n_products"),
-        F.count_distinct(F.when(browse, utc_day("action_timestamp"))).cast("double").alias("n_days"),
+        F.sum("new_product").alias("n_products"), F.sum("new_day").alias("n_days"),
         F.count_if(browse & F.col("campaign_id").isNotNull()).cast("double").alias("n_campaign"),
     ).filter(F.col("_visits") > 0)
     shoppers = t.shoppers.select(F.col("id").alias("user_id"), "gender",
@@ -131,7 +145,7 @@ def train_propensity_model(examples: DataFrame, model_dir: str):
 
 
 def write_purchase_propensity_model(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    examples = propensity_examples(open_tables(spark, data_dir))
+    examples = stored(propensity_examples(open_tables(spark, data_dir)), "propensity-examples")
     model = train_propensity_model(examples, f"{output_dir.rstrip('/')}/model")
     scored = model.transform(examples.filter(_is_holdout("user_id")))
     return scored.select("user_id", _probability().alias("order_probability"))
@@ -155,15 +169,16 @@ def return_examples(t: ShopTables, cutoff: dt.date = RETURN_CUTOFF, end: dt.date
     until, placed = F.lit(cutoff), F.col("status") == F.lit("placed")
     past = F.col("date") <= until
     recent = lambda column, days: F.datediff(until, column) < days
-    orders = (t.orders.filter(F.col("user_id").isNotNull() & (F.col("date") <= F.lit(end)))
+    bought = lambda when: F.when(placed & past & when, F.col("order_id"))
+    orders = (by_user(t.orders.filter(F.col("user_id").isNotNull() & (F.col("date") <= F.lit(end))), n_orders=bought(F.lit(True)),
+                      **{f"n_orders_{days}": bought(recent("date", days)) for days in (90, 365)})
               .groupBy("user_id").agg(
                   F.count_if(placed & past).alias("_bought"), F.max((placed & ~past).cast("double")).alias("label"),
                   F.datediff(until, F.max(F.when(placed & past, F.col("date")))).cast("double").alias("days_since"),
                   F.datediff(until, F.min(F.when(placed & past, F.col("date")))).cast("double").alias("days_known"),
-                  F.count_distinct(F.when(placed & past, F.col("order_id"))).cast("double").alias("n_orders"),
+                  F.sum("n_orders").alias("n_orders"),
                   F.count_if(past & ~placed).cast("double").alias("n_lost_rows"),
-                  *[F.count_distinct(F.when(placed & past & recent("date", days), F.col("order_id"))).cast("double")
-                    .alias(f"n_orders_{days}") for days in (90, 365)])
+                  *[F.sum(f"n_orders_{days}").alias(f"n_orders_{days}") for days in (90, 365)])
               .filter("_bought > 0"))
     day = utc_day("received_at")
     actions = (t.actions.filter(F.col("user_id").isNotNull() & (day <= until)).groupBy("user_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import parse_day, parse_event_time
 from shoplens.operators.rates import value_rates
 from shoplens.operators.retention import active_months, monthly_retention
-from shoplens.plans import attribution, forecast, recommend, report
+from shoplens.plans import attribution, forecast, models, recommend, report
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.tables import ShopTables
 
@@ -82,3 +82,12 @@ def test_recommendations_do_not_depend_on_the_portions_that_shoppers_are_scored_
     assert len(whole) == 160 and sorted(portioned.collect()) == whole
     # Nothing is left to shuffle once all portions are stored.
     assert "Exchange" not in portioned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_values_of_users_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id % 50 as user_id", "if(id % 3 = 0, null, id % 7) as value")
+    want = {r.user_id: r.n for r in rows.groupBy("user_id").agg(F.count_distinct("value").alias("n")).collect()}
+    found = models.by_user(rows, new=F.col("value")).groupBy("user_id").agg(F.sum("new").alias("n"))
+    assert {r.user_id: r.n for r in found.collect()} == want
+    assert found.rdd.getNumPartitions() == 11
