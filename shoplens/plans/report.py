@@ -1,13 +1,15 @@
 """Batch entry point: clean the raw tables, run every analysis, write each result.
 
 The cleaned tables are written once and every analysis then reads them, so
-text dates are parsed a single time.  Each result goes to its own folder
+text dates are parsed a single time.  Several analyses run at a time, so that
+one's last tasks leave no cores idle.  Each result goes to its own folder
 under ``{output_dir}/results``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from shoplens.session import job_folder
 from shoplens.sources.sinks import write_parquet
 from shoplens.sources.tables import ShopTables
 
+ANALYSES_AT_ONCE = 6
+
 # The analyses the report runs; each result's folder has the function's name.
 ANALYSES: dict[str, Callable[[SparkSession, object], DataFrame]] = {job.__name__: job for job in (
     funnels.funnel_overall, funnels.funnel_by_gender, funnels.funnel_by_age_group, funnels.funnel_by_campaign,
@@ -47,10 +51,9 @@ def write_full_report(spark: SparkSession, data_dir: str, output_dir: str, stric
     base = output_dir.rstrip("/")
     cleaned = clean_all(spark, data_dir, f"{base}/cleaned", strict)
     tables = ShopTables(spark, data_dir, cleaned_dir=cleaned)
-    written = []
-    for name, job in ANALYSES.items():
-        path = write_parquet(job(spark, tables), f"{base}/results/{name}")
-        written.append((name, path))
+    with ThreadPoolExecutor(ANALYSES_AT_ONCE) as pool:
+        written = list(pool.map(lambda item: (item[0], write_parquet(item[1](spark, tables), f"{base}/results/{item[0]}")),
+                                ANALYSES.items()))
     listing = spark.createDataFrame(written, "analysis string, path string")
     counts = None
     for name, path in written:
