@@ -44,6 +44,7 @@ PROFILE = 256               # fewest coarse fragments of a profile; a power of t
 PER_COUNT = 4               # most shingles that a fragment of a larger profile holds on average
 FRAGMENT_WIDTH = 2048       # n-grams of one fragment when overlaps are counted
 LISTED_SLOTS = 1 << 17      # slots of 64 bits that tell which texts to compare
+REMEMBERED = 1 << 16        # sets that a task knows it has signed
 RARE = 16                   # n-grams in at most so many sets of a block are counted pair by pair
 
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -143,15 +144,23 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """(set_id, signature) rows; the latest ``REMEMBERED`` sets are not signed again."""
+    signed: dict[int, None] = {}
     for whole in batches:
-        for batch in pieces(whole, "text"):
-            sets = [s for s in shingle_sets(batch.column("text"), width) if len(s)]
-            found = [signatures(s, percent) for s in sets]
-            ends = np.cumsum([0, *map(len, found)])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64))),
-            ], ["set_id", "signatures"])
+        for batch in pieces(whole, "text", 1 << 20):
+            names, found = [], []
+            for s in shingle_sets(batch.column("text"), width):
+                name = int(_set_id(s))
+                if name and name not in signed:
+                    signed[name] = None
+                    names.append(name)
+                    found.append(signatures(s, percent))
+            while len(signed) > REMEMBERED:
+                del signed[next(iter(signed))]
+            if found:
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(np.array(names, np.uint64), [len(x) for x in found]).view(np.int64)),
+                    pa.array(np.concatenate(found).view(np.int64))], ["set_id", "signature"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -305,9 +314,9 @@ def _signed_sets(rows: DataFrame, width: int, percent: int) -> DataFrame:
 
     The texts are read a second time for it, as their signatures would take several times the room of all else stored.
     """
-    signed = rows.select("text").mapInArrow(lambda batches: _signatures(batches, width, percent), "set_id long, signatures array<long>")
-    return (signed.groupBy("set_id").agg(F.first("signatures").alias("signatures"))
-            .select("set_id", F.explode("signatures").alias("signature")))
+    signed = rows.select("text").mapInArrow(lambda batches: _signatures(batches, width, percent), "set_id long, signature long")
+    # Rows meet by signature, as they are needed later, so they are shuffled only once.
+    return signed.repartition("signature").distinct()
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -330,14 +339,16 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
               .select("set_id", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"),
                       F.count("set_id").over(same).alias("n"), F.bit_xor(F.xxhash64("set_id")).over(same).alias("all"))
               .filter("low <> high").select(F.xxhash64("low", "high", "n", "all").alias("signature"), "set_id").distinct())
+    # Signatures take more room than the texts, and most have one set: they leave the disks before the next step.
+    shared = stored(shared, "shingle-signatures", tidy=True)
     profiles = (sketch.filter("n_shingles > 0").groupBy("set_id")
                 .agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")))
     edges = (shared.join(profiles, "set_id").repartition("signature").sortWithinPartitions("signature", "n_shingles")
              .mapInArrow(lambda batches: _candidates(batches, percent), "a long, b long"))
-    candidates = component_labels(edges, "a", "b").withColumnRenamed("node", "set_id")
+    candidates = component_labels(stored(edges, "shingle-edges", tidy=True), "a", "b").withColumnRenamed("node", "set_id")
     members = stored(candidates.join(sets, "set_id")
                      .select("set_id", "component_id", "n_shingles", F.col("first.text_hash").alias("text_hash"),
-                             F.col("first.doc_id").alias("doc_id")), "shingle-candidates")
+                             F.col("first.doc_id").alias("doc_id")), "shingle-candidates", tidy=True)
     # Few texts are near any other; the rest stay where they are.
     listed = _listed(rows, members)
     texts = listed.join(members, listed.text_hash.eqNullSafe(members.text_hash) & listed.doc_id.eqNullSafe(members.doc_id)) \

@@ -126,6 +126,12 @@ def test_copies_of_a_text_sign_once(spark):
     assert len({set_id for set_id, _ in got}) == 2
 
 
+def test_signatures_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("one text",), ("another text",)], "text string")
+    by_signature = jaccard._signed_sets(rows, 3, 90).groupBy("signature").count()
+    assert by_signature._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("sizes", [(980, 1020, 1100), (2000, 2040, 2300), (4000, 4090, 4600), (8100, 9000)])
 def test_profiles_tell_long_texts_apart_and_keep_near_copies_together(sizes):
     """Sets that share a signature, of sizes around a change of the profile's width: only near copies are connected."""
