@@ -22,7 +22,6 @@ from shoplens.session import job_folder
 from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.streaming.common import path_exists, run_available, table_stream
 
-WRITERS_PER_DAY = 8
 INGEST_COLUMNS = ["action_id", "user_id", "action_type", "action_timestamp", "event_day",
                   "product_id", "campaign_id", "received_at"]
 
@@ -84,9 +83,8 @@ def start_action_ingest(spark: SparkSession, source_dir: str, target_dir: str,
         cond = F.col("event_day").isin(known_days) if known_days else F.lit(False)
         if None in days:
             cond = cond | F.col("event_day").isNull()
-        # Several writers per event day, as a live batch is nearly all one day.
-        writer = F.pmod(F.xxhash64("action_id"), F.lit(WRITERS_PER_DAY))
-        (_new_rows(batch, existing.filter(cond)).repartition("event_day", writer)
+        # Rows of a day go to one file, or to several if they are many, as a live batch is nearly all one day.
+        (_new_rows(batch, existing.filter(cond)).hint("rebalance", "event_day")
          .write.mode("append").partitionBy("event_day").parquet(table))
         seen = spark.read.schema(RAW_SCHEMAS["user_actions"]).parquet(quarantine)
         _quarantine_rows(batch, seen.select("action_id", "received_at")) \

@@ -128,6 +128,34 @@ def _actions(spark, folder, name, rows):
     spark.createDataFrame(rows, RAW_SCHEMAS["user_actions"]).coalesce(1).write.parquet(f"{folder}/user_actions_{name}.parquet")
 
 
+def test_ingest_writes_a_file_per_day_and_splits_busy_days(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    seen = "2024-03-01 00:00:00"
+    rows = [(i, i % 7, "click", f"2024-01-0{1 + i % 3} 10:00:00", 1, None, seen) for i in range(300)]
+    odd = [(0, 5, "click", "2024-01-01 10:00:00", 1, None, "2024-03-02 00:00:00"),  # delivered again, later
+           (300, None, "click", None, None, None, seen), (301, 1, "", "2024-02-30 10:00:00", 1, None, seen)]
+    _actions(spark, source, 1, rows + odd)
+    ingest.start_action_ingest(spark, source, target)
+    files = lambda day: len(list((tmp_path / "target" / "table").glob(f"event_day={day}/*.parquet")))
+    assert [files(f"2024-01-0{d}") for d in (1, 2, 3)] == [1, 1, 1] and files("__HIVE_DEFAULT_PARTITION__") == 1
+    got = {r.action_id: r for r in ingest.ingested_actions(spark, target).collect()}
+    assert ingest.ingested_actions(spark, target).count() == len(got) == 302
+    assert got[0].user_id == 0 and got[300].event_day is None and got[301].event_day is None
+    assert [r.action_id for r in spark.read.parquet(f"{target}/quarantine").collect()] == [301]
+    # A live batch: thousands of actions, all of one day.
+    _actions(spark, source, 2, [(i, i % 7, "click", "2024-02-01 10:00:00", 1, None, seen) for i in range(1000, 9000)])
+    sizes = [f"spark.sql.adaptive.{key}" for key in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key in sizes:
+            spark.conf.set(key, "16k")
+        ingest.start_action_ingest(spark, source, target)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert files("2024-02-01") > 1 and ingest.ingested_actions(spark, target).count() == 8302
+
+
 def test_an_action_dated_ahead_closes_no_hour(spark, tmp_path):
     source, target = str(tmp_path / "source"), str(tmp_path / "target")
     _actions(spark, source, 1, [(1, 1, "click", "2024-01-01 10:10:00", 1, None, "2024-01-01 10:11:00"),
