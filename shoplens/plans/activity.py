browsing_paths: fewer and smaller rows are shuffled

Symptom: the query shuffled 37 MB for 0.01 GB of actions, several times what it reads.
Evidence: three shuffles carried nearly all of it: finding first deliveries took product and campaign along, which paths don't use (15 MB); lists of actions were begun before a shuffle that combined hardly any (14 MB); and users got a row for every minute with an action (9 MB).
Fix: first deliveries carry only the columns given to them, actions are shuffled as plain rows, and users get a row per half hour; runs of a step are still folded minute by minute, so actions without a type count as before.
Effect: at 1 GB of input CPU 941 -> 633 s, shuffle 3.88 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.75 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 4304 -> 3169 s, shuffle 23.61 -> 17.67 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.47 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 929 -> 736 s, shuffle 3.77 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.75 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 563 -> 525 MB.

@@ -14,7 +14,7 @@ from shoplens.functions.dates import utc_day, utc_month
 from shoplens.functions.numbers import percent
 from shoplens.operators.funnel import SHOPPING_STEPS
 from shoplens.operators.rates import value_rates
-from shoplens.operators.sessions import number_sessions
+from shoplens.operators.sessions import SESSION_GAP_SECONDS, number_sessions
 from shoplens.plans.quality import first_deliveries
 from shoplens.session import stored
 from shoplens.sources.tables import ShopTables, open_tables
@@ -105,25 +105,35 @@ def session_paths(actions: DataFrame) -> DataFrame:
     """(user_id, path) of each browsing session of ``actions``, one row per action with a user and a time.
 
     A path lists the action types in order, runs of the same type once.  Runs
-    are folded within each minute, then within the session, so a busy user's
-    actions are never sorted in one place.
+    are folded within each minute, then within the session.  Actions are sorted
+    half hour by half hour, so a busy user's are never sorted in one place.
     """
-    def folded(steps: Column) -> Column:
-        return F.filter(steps, lambda step, i: (i == 0) | (step != F.get(steps, i - 1)))
-
-    in_order = F.transform(F.array_sort(F.collect_list(F.struct("action_timestamp", "action_id", "action_type"))),
-                           lambda a: a["action_type"])
-    minutes = (actions.groupBy("user_id", F.floor(F.unix_seconds("action_timestamp") / 60).alias("slot"))
-               .agg(F.min("action_timestamp").alias("first_at"), F.max("action_timestamp").alias("last_at"), in_order.alias("steps"))
-               .withColumn("steps", folded(F.col("steps"))))
-    steps = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("slot", "steps"))), lambda m: m["steps"]))
-    return (number_sessions(minutes).groupBy("user_id", "_session").agg(steps.alias("steps"))
-            .select("user_id", F.array_join(folded(F.col("steps")), " > ").alias("path")))
+    def minute(action: Column) -> Column:
+        return F.floor(F.unix_seconds(action["action_timestamp"]) / 60)
+
+    def starts_run(action: Column, i: Column) -> Column:
+        before = F.get("actions", i - 1)
+        return (i == 0) | (minute(action) != minute(before)) | (action["action_type"] != before["action_type"])
+
+    in_order = F.array_sort(F.collect_list(F.struct("action_timestamp", "action_id", "action_type")))
+    slot = F.floor(F.unix_seconds("action_timestamp") / SESSION_GAP_SECONDS).alias("slot")
+    # Rows are smaller to shuffle than lists begun on both sides of the shuffle.
+    slots = (actions.select("user_id", slot, "action_timestamp", "action_id", "action_type").repartition("user_id", "slot")
+             .groupBy("user_id", "slot").agg(in_order.alias("actions"))
+             .select("user_id", "slot", F.get("actions", F.lit(0))["action_timestamp"].alias("first_at"),
+                     F.element_at("actions", -1)["action_timestamp"].alias("last_at"),
+                     F.filter("actions", starts_run)["action_type"].alias("steps")))
+    in_session = F.flatten(F.array_sort(F.collect_list(F.struct("slot", "steps")))["steps"])
+    return (number_sessions(slots).groupBy("user_id", "_session").agg(in_session.alias("steps"))
+            .select("user_id", F.filter("steps", lambda step, i: (i == 0) | (step != F.get("steps", i - 1))).alias("steps"))
+            .select("user_id", F.array_join("steps", " > ").alias("path")))
 
 
 def browsing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path of steps that browsing sessions take, with its sessions, users and share of all sessions."""
-    actions = first_deliveries(open_tables(spark, data_dir).actions).filter("user_id is not null and action_timestamp is not null")
+    # The last columns would only decide between deliveries that are alike in all columns used here.
+    log = open_tables(spark, data_dir).actions.drop("product_id", "campaign_id")
+    actions = first_deliveries(log).filter("user_id is not null and action_timestamp is not null")
     paths = stored(session_paths(actions).groupBy("path").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users")), "browsing-paths")
     total = paths.agg(F.sum("sessions")).first()[0]

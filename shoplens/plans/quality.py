@@ -132,17 +132,18 @@ ACTION_COLUMNS = [f.name for f in RAW_SCHEMAS["user_actions"].fields]
 
 
 def first_deliveries(actions: DataFrame) -> DataFrame:
-    """One row per action_id: the delivery with the smallest received_at.
+    """One row per action_id: the delivery with the smallest received_at, in the columns that ``actions`` has.
 
     A minimum over a struct led by received_at combines map-side, so an
     action delivered many times never gathers its copies in one place.  Minima of
     structs with text are found by sorting, before and after the shuffle.
     """
-    others = [c for c in ACTION_COLUMNS if c not in ("action_id", "received_at")]
+    columns = [c for c in ACTION_COLUMNS if c in actions.columns]
+    others = [c for c in columns if c not in ("action_id", "received_at")]
     first = F.min(F.struct("received_at", *others)).alias("_first")
     return (actions.groupBy("action_id").agg(first)
             .select("action_id", *[F.col(f"_first.{c}").alias(c) for c in others], "_first.received_at")
-            .select(*ACTION_COLUMNS))
+            .select(*columns))
 
 
 def write_dedup_user_actions(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
