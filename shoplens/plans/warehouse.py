@@ -23,18 +23,21 @@ from shoplens.sources.sinks import write_parquet
 from shoplens.sources.tables import ShopTables, clean_frame
 
 
-def _orphans(tables: ShopTables) -> dict[str, DataFrame]:
-    """Of each table with references, the loaded rows with an id that its dimension lacks, counted."""
+def _loaded_counts(tables: ShopTables) -> dict[str, DataFrame]:
+    """Of each loaded table, all rows and those with an id that its dimension lacks: loaded_rows and orphan_rows."""
     unknown = stored(referenced_values({name: tables.clean(name) for name in TABLE_NAMES}).filter(~F.col("known"))
                      .select("table_name", "column_name", "id"), "unknown-ids")
-    counts = {}
-    for name in dict.fromkeys(fact for fact, _, _ in REFERENCES):
+    loaded, counts = F.count(F.lit(1)).alias("loaded_rows"), {}
+    for name in TABLE_NAMES:
         columns = [column for fact, column, _ in REFERENCES if fact == name]
+        if not columns:
+            counts[name] = tables.clean(name).agg(loaded).withColumn("orphan_rows", F.lit(0).cast("long"))
+            continue
         rows = tables.clean(name).select(*columns)
         for column in columns:
             ids = unknown.filter((F.col("table_name") == name) & (F.col("column_name") == column))
             rows = rows.join(ids.select(F.col("id").alias(column), F.lit(True).alias(f"no_{column}")), column, "left")
-        counts[name] = rows.agg(F.count_if(F.coalesce(*[F.col(f"no_{column}") for column in columns])).alias("orphan_rows"))
+        counts[name] = rows.agg(loaded, F.count_if(F.coalesce(*[F.col(f"no_{column}") for column in columns])).alias("orphan_rows"))
     return counts
 
 
@@ -58,16 +61,12 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Da
         if name in TEXT_COLUMNS:
             write_parquet(failed_rows(raw, name), f"{path}/quarantine/{name}")
     loaded = ShopTables(spark, data_dir, cleaned_dir=path)
-    orphans = _orphans(loaded)
-    none = spark.range(1).select(F.lit(0).cast("long").alias("orphan_rows"))
     counts = []
-    for name in TABLE_NAMES:
+    for name, row in _loaded_counts(loaded).items():
         bad = spark.read.parquet(f"{path}/quarantine/{name}") if name in TEXT_COLUMNS else spark.range(0)
-        parts = {"rows_read": source.raw(name), "loaded_rows": loaded.clean(name), "unparsable_rows": bad}
-        row = orphans.get(name, none)
-        for column, rows in parts.items():
+        for column, rows in {"rows_read": source.raw(name), "unparsable_rows": bad}.items():
             row = row.join(rows.agg(F.count(F.lit(1)).alias(column)))
-        counts.append(row.select(F.lit(name).alias("table_name"), *parts, "orphan_rows"))
+        counts.append(row.select(F.lit(name).alias("table_name"), "rows_read", "loaded_rows", "unparsable_rows", "orphan_rows"))
     report = stored(reduce(DataFrame.unionByName, counts), "warehouse-report")
     spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("loaded_at")) \
         .write.mode("append").parquet(f"{base}/loads")

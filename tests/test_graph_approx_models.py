@@ -1,5 +1,6 @@
 """Queries without a reference statement: checked by brute force or by their error bounds."""
 
+import datetime as dt
 import math
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.components import connected_components, linked_memberships
 from shoplens.plans import activity, affinity, customers, models, sales, warehouse
+from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.sources.tables import ShopTables
 
 
@@ -151,3 +153,23 @@ def test_a_second_load_replaces_the_first(spark, sf001, tmp_path):
     loaded = warehouse.open_warehouse(spark, str(tmp_path))
     assert {name: loaded.clean(name).count() for name, *_ in first} == {name: rows for name, _, rows, *_ in first}
     assert sales.sales_by_offer(spark, loaded).count() == sales.sales_by_offer(spark, sf001).count()
+
+
+def test_loaded_rows_are_counted_with_their_orphans(spark, tmp_path):
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    tables = {  # made-up rows, with NULL ids, unknown ids, repeated rows and no products
+        "shoppers": [(1, "f", "1990-02-30", at), (2, None, None, at)], "offers": [(1, "50%_off")], "products": [],
+        "campaigns": [(1, "spring", "2024-01-01", "")], "calendar_days": [("2024-01-01",), ("20240102",)],
+        "order_rows": [(1, 1, None, "2024-01-01", 1, "placed", 1, 1)] * 2 + [(2, 9, 9, "2024-13-01", 1, "placed", 9, None), (3, None, None, None, 1, "placed", None, None)],
+        "user_actions": [(1, 9, "click", "2024-01-01 10:00:00", None, None, at), (1, 1, "click", "2024-01-01 10:00:00", None, None, at + dt.timedelta(1)),
+                         (2, 1, "click", "today", None, 1, at), (3, None, None, None, 5, 1, at)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    report = warehouse.load_warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse")
+    assert {r.table_name: tuple(r)[1:] for r in report.collect()} == {
+        "offers": (1, 1, 0, 0), "campaigns": (1, 1, 1, 0), "calendar_days": (2, 2, 1, 0), "shoppers": (2, 2, 1, 0),
+        "products": (0, 0, 0, 0), "order_rows": (4, 4, 1, 1), "user_actions": (4, 3, 1, 2)}
+    counts = warehouse._loaded_counts(warehouse.open_warehouse(spark, f"{tmp_path}/warehouse"))
+    assert [tuple(counts[name].first()) for name in ("order_rows", "user_actions")] == [(4, 1), (3, 2)]
+    plan = counts["order_rows"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [order_id") == 1  # one scan of the table gives both counts
